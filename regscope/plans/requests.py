@@ -17,14 +17,18 @@ WITH r AS (SELECT DISTINCT * FROM api_requests WHERE endpoint = '/statistics'),
 j AS (SELECT request_id, client_id, received_at, CAST(body AS JSON) AS b FROM r
       WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT')
 SELECT request_id, client_id, received_at,
-       CASE WHEN json_type(b, '$.mit_number') = 'VARCHAR' THEN b->>'$.mit_number'
-            ELSE coalesce(CAST(b->'$.mit_number' AS VARCHAR), '') END AS mit_number,
-       CASE WHEN json_type(b, '$.mit_title') = 'VARCHAR' THEN b->>'$.mit_title'
-            ELSE coalesce(CAST(b->'$.mit_title' AS VARCHAR), '') END AS mit_title,
-       CASE WHEN json_type(b, '$.mit_notation') = 'VARCHAR' THEN b->>'$.mit_notation'
-            ELSE coalesce(CAST(b->'$.mit_notation' AS VARCHAR), '') END AS mit_notation,
-       CASE WHEN json_type(b, '$.mi_modification') = 'VARCHAR' THEN b->>'$.mi_modification'
-            ELSE coalesce(CAST(b->'$.mi_modification' AS VARCHAR), '') END AS mi_modification
+       CASE WHEN coalesce(json_type(b, '$.mit_number'), 'NULL') = 'NULL' THEN ''
+            WHEN json_type(b, '$.mit_number') = 'VARCHAR' THEN b->>'$.mit_number'
+            ELSE CAST(b->'$.mit_number' AS VARCHAR) END AS mit_number,
+       CASE WHEN coalesce(json_type(b, '$.mit_title'), 'NULL') = 'NULL' THEN ''
+            WHEN json_type(b, '$.mit_title') = 'VARCHAR' THEN b->>'$.mit_title'
+            ELSE CAST(b->'$.mit_title' AS VARCHAR) END AS mit_title,
+       CASE WHEN coalesce(json_type(b, '$.mit_notation'), 'NULL') = 'NULL' THEN ''
+            WHEN json_type(b, '$.mit_notation') = 'VARCHAR' THEN b->>'$.mit_notation'
+            ELSE CAST(b->'$.mit_notation' AS VARCHAR) END AS mit_notation,
+       CASE WHEN coalesce(json_type(b, '$.mi_modification'), 'NULL') = 'NULL' THEN ''
+            WHEN json_type(b, '$.mi_modification') = 'VARCHAR' THEN b->>'$.mi_modification'
+            ELSE CAST(b->'$.mi_modification' AS VARCHAR) END AS mi_modification
 FROM j
 """
 

@@ -32,7 +32,16 @@ def read_input_stream(spark: SparkSession, tables_dir: str, name: str, files_per
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if path_exists(spark, path) and not _is_dir(spark, path):
+        # A single-file table: stream the folder, keeping only that file.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,9 +62,12 @@ def _committed_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path``; return the version folder."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, label: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path``; return the version folder.
+
+    Versions sort by ``label`` (default: the UTC time of the write).
+    """
+    stamp = label or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     version = f"{path.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -64,6 +76,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return version
 
 
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder name of the newest committed version, or None."""
+    versions = _committed_versions(spark, path)
+    return versions[-1] if versions else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of the table at ``path``."""
     versions = _committed_versions(spark, path)
