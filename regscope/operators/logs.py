@@ -42,36 +42,46 @@ def response_time_quantiles(api_requests: DataFrame, api_responses: DataFrame, a
                                             for i, n in enumerate(("p50_ms", "p90_ms", "p99_ms"))]))
 
 
-def suggestion_pick_rate(api_requests: DataFrame, api_responses: DataFrame,
-                         window_seconds: int = 300) -> DataFrame:
-    """Per field: answered lookups and how many were followed by a pick of a suggested value.
+def lookup_followups(api_requests: DataFrame, api_responses: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Answered lookups with their suggested values and the value the user then picked.
 
-    The follow-up is the client's first /statistics request received after
-    the lookup and within the window (ties: smallest request_id). It is
-    found with an equi-join on (client, time bucket of the window's size)
-    over the lookup's bucket and the next one, so no client's requests are
-    ever paired with all of its lookups.
+    Lookups are the answerable /imreciseSearch requests with a status-200
+    response (the latest; ties: greatest body). The follow-up is the client's
+    first /statistics request received after the lookup and within the
+    window (ties: smallest request_id), found with an equi-join on (client,
+    time bucket of the window's size) over the lookup's bucket and the next
+    one. ``picked`` is that request's member for the lookup's field when it
+    is a string equal to one suggested value, else NULL.
     """
     lookups, _ = answerable_lookups(api_requests)
     latest = latest_ok_responses(api_responses)
     lk = lookups.join(latest.select("request_id", "body"), "request_id").select(
-        "request_id", "client_id", "received_at", "field", suggestion_values(F.col("body")).alias("_values"))
+        "request_id", "client_id", "received_at", "field", "query",
+        suggestion_values(F.col("body")).alias("suggested"))
 
     width = window_seconds * 1_000_000
     stats = distinct_requests(api_requests, STATISTICS).select(
         F.col("request_id").alias("s_id"), "client_id", F.col("received_at").alias("s_at"),
         object_members(F.col("body")).alias("_m"))
     stats = stats.withColumn("_bucket", F.floor(F.unix_micros("s_at") / width))
-    probe = lk.withColumn("_b0", F.floor(F.unix_micros("received_at") / width)).select(
+    probe = lk.select("request_id", "client_id", "received_at").withColumn(
+        "_b0", F.floor(F.unix_micros("received_at") / width)).select(
         "*", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)).alias("_bucket"))
     pairs = probe.join(stats, ["client_id", "_bucket"]).where(
         (F.col("s_at") > F.col("received_at"))
         & (F.unix_micros("s_at") - F.unix_micros("received_at") <= width))
     follow = pairs.groupBy("request_id").agg(F.min_by("_m", F.struct("s_at", "s_id")).alias("_f"))
+    out = lk.join(follow, "request_id", "left")
     member = F.try_element_at(F.col("_f"), F.col("field"))
-    picked = (is_json_string(member) & F.array_contains(F.col("_values"), member.cast("string")))
-    out = lk.join(follow, "request_id", "left").withColumn(
-        "_picked", F.coalesce(picked, F.lit(False)).cast("long"))
-    return out.groupBy("field").agg(
-        F.count(F.lit(1)).alias("lookups"), F.sum("_picked").cast("long").alias("picked")).select(
+    hit = is_json_string(member) & F.array_contains(F.col("suggested"), member.cast("string"))
+    return out.select("request_id", "client_id", "received_at", "field", "query", "suggested",
+                      F.when(F.coalesce(hit, F.lit(False)), member.cast("string")).alias("picked"))
+
+
+def suggestion_pick_rate(api_requests: DataFrame, api_responses: DataFrame,
+                         window_seconds: int = 300) -> DataFrame:
+    """Per field: answered lookups and how many were followed by a pick of a suggested value."""
+    follow = lookup_followups(api_requests, api_responses, window_seconds)
+    return follow.groupBy("field").agg(
+        F.count(F.lit(1)).alias("lookups"), F.count("picked").alias("picked")).select(
         "field", "lookups", "picked", (F.col("picked") / F.col("lookups")).cast("double").alias("pick_rate"))

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.criteria import normalize_criteria
-from ..operators import profile, records
-from ..session import run_dir
+from ..operators import clusters, learn, profile, records
+from ..session import run_dir, shared_dir
 from ..sources.tables import publish, read_input
 
 # Records de-duplicated by record_id with the derived year, as DuckDB SQL.
@@ -188,3 +188,14 @@ def title_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_values_per_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_distinct_values_per_field(read_input(spark, tables_dir, "registry_records"))
+
+
+def fuzzy_title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type names chained by one-character spelling differences, grouped into clusters."""
+    shared_dir(spark)
+    return clusters.fuzzy_title_clusters(read_input(spark, tables_dir, "registry_records"))
+
+
+def yearly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next year's record count per type number from a linear trend of its yearly history."""
+    return learn.yearly_count_forecast(_records(spark, tables_dir))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import answers, logs, requests
+from ..operators import answers, learn, logs, requests
 from ..operators.records import ingest_records
-from ..operators.catalog import value_catalog
+from ..operators.catalog import catalog_value_counts, value_catalog
 from ..operators.suggest import contains_matches
 from ..session import run_dir
 from ..sources.tables import publish, read_input
@@ -156,3 +156,18 @@ def response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suggestion_pick_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.suggestion_pick_rate(read_input(spark, tables_dir, "api_requests"),
                                      read_input(spark, tables_dir, "api_responses"))
+
+
+def field_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which input a free text belongs to: trained on catalog values, applied to logged lookups."""
+    raw = read_input(spark, tables_dir, "registry_records")
+    lookups = requests.parse_lookup_requests(read_input(spark, tables_dir, "api_requests"))
+    return learn.field_classifier(value_catalog(raw), lookups)
+
+
+def suggestion_ranker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learnt order of logged suggestion lists that puts the later-picked value first."""
+    follow = logs.lookup_followups(read_input(spark, tables_dir, "api_requests"),
+                                   read_input(spark, tables_dir, "api_responses"))
+    counts = catalog_value_counts(ingest_records(read_input(spark, tables_dir, "registry_records")))
+    return learn.suggestion_ranker(follow, counts)
