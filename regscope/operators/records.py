@@ -87,3 +87,14 @@ def _all(terms):
     for t in terms[1:]:
         out = out & t
     return out
+
+
+def label_counts(counts: DataFrame, search_fields: DataFrame) -> DataFrame:
+    """Yearly counts as the page shows them: result columns in display order under their labels.
+
+    ``search_fields`` is the small, fixed configuration table of the form
+    (one row per input or result column); only its labels reach the driver.
+    """
+    cols = (search_fields.where(F.col("result_pos").isNotNull() & F.col("name").isin(*counts.columns))
+            .orderBy("result_pos").select("name", "label").collect())
+    return counts.select(*[F.col(r["name"]).alias(r["label"]) for r in cols])

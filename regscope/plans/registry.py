@@ -199,3 +199,9 @@ def fuzzy_title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next year's record count per type number from a linear trend of its yearly history."""
     return learn.yearly_count_forecast(_records(spark, tables_dir))
+
+
+def label_counts(spark: SparkSession, tables_dir: str, criteria: Mapping[str, str | None] | None = None) -> DataFrame:
+    """The statistics result with the page's column labels, count first, then year."""
+    counts = yearly_counts(spark, tables_dir, criteria)
+    return records.label_counts(counts, read_input(spark, tables_dir, "search_fields"))

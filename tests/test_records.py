@@ -105,3 +105,10 @@ def test_approx_distinct_within_five_percent(spark, sf01):
     approx = {r["field"]: r["distinct_values"] for r in registry.approx_distinct_values_per_field(spark, sf01).collect()}
     for f, n in exact.items():
         assert abs(approx[f] - n) <= 0.05 * n
+
+
+def test_label_counts(spark, sf01):
+    out = registry.label_counts(spark, sf01, {"mit_title": "Манометр"})
+    assert out.columns == ["Число записей", "Год поверки"]
+    base = registry.yearly_counts(spark, sf01, {"mit_title": "Манометр"}).collect()
+    assert [tuple(r) for r in out.collect()] == [(r["count"], r["year"]) for r in base]
