@@ -14,6 +14,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .. import ATTRIBUTES
 
 from .schemas import SCHEMAS
 
@@ -103,3 +106,24 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     """Write ``df`` as a new version and return the written table."""
     version = write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(version)
+
+
+def read_records(spark: SparkSession, path: str, format: str = "parquet", columns: dict[str, str] | None = None,
+                 date_col: str | None = "verified_on", schema=None) -> DataFrame:
+    """Load any registry export as a records table.
+
+    ``columns`` maps source column names to ``record_id`` and the four
+    attribute names; attributes are cast to string; ``year`` is the calendar
+    year of ``date_col`` (NULL when it is None or the date is NULL).
+    """
+    reader = spark.read.format(format)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(path)
+    for src, dst in (columns or {}).items():
+        df = df.withColumnRenamed(src, dst)
+    attrs = [F.col(a).cast("string").alias(a) if a in df.columns else F.lit(None).cast("string").alias(a)
+             for a in ATTRIBUTES]
+    year = F.year(F.col(date_col)).cast("int") if date_col else F.lit(None).cast("int")
+    keep = [c for c in df.columns if c not in ATTRIBUTES]
+    return df.select(*keep, *attrs, year.alias("year"))

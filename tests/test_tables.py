@@ -17,3 +17,15 @@ def test_labels_order_versions(spark, scratch):
     write_table(spark.range(1), path, label="20240102")
     write_table(spark.range(2), path, label="20240101")
     assert read_table(spark, path).count() == 1
+
+
+def test_read_records_renames_and_derives_year(spark, scratch):
+    import datetime as dt
+    from regscope.sources.tables import read_records
+    path = os.path.join(scratch, "export")
+    spark.createDataFrame([(1, 7, "Манометр", dt.date(2021, 5, 1))], "id long, num int, title string, d date") \
+        .write.parquet(path)
+    out = read_records(spark, path, columns={"id": "record_id", "num": "mit_number", "title": "mit_title"},
+                       date_col="d").collect()[0]
+    assert (out["record_id"], out["mit_number"], out["mit_title"], out["mit_notation"], out["year"]) == \
+        (1, "7", "Манометр", None, 2021)
