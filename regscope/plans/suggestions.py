@@ -35,6 +35,44 @@ QUALIFY rank <= 10
 """
 
 
+# Distinct (field, query) lookups of usable /imreciseSearch bodies, as DuckDB SQL.
+LOGGED_LOOKUPS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_requests WHERE endpoint = '/imreciseSearch'),
+j AS (SELECT request_id, CAST(body AS JSON) AS b FROM r
+      WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
+k AS (SELECT b, unnest(json_keys(b)) AS field FROM j),
+m AS (SELECT field, json_extract(b, '$."' || field || '"') AS v FROM k
+      WHERE field IN ('mit_number', 'mit_title', 'mit_notation', 'mi_modification'))
+SELECT DISTINCT field,
+       CASE WHEN json_type(v) = 'VARCHAR' THEN json_extract_string(v, '$') ELSE CAST(v AS VARCHAR) END AS query
+FROM m WHERE json_type(v) <> 'NULL'
+"""
+
+# Top-10 substring suggestions of every logged lookup, as DuckDB SQL.
+BATCH_SUGGEST_SQL = f"""
+WITH lk AS ({LOGGED_LOOKUPS_SQL}), c AS ({VALUE_CATALOG_SQL})
+SELECT lk.field, lk.query, c.value, CAST(instr(lower(c.value), lower(lk.query)) AS INTEGER) AS score,
+       CAST(row_number() OVER (PARTITION BY lk.field, lk.query
+                               ORDER BY instr(lower(c.value), lower(lk.query)), c.value COLLATE C) AS INTEGER) AS rank
+FROM lk JOIN c ON c.field = lk.field
+WHERE lk.query <> '' AND instr(lower(c.value), lower(lk.query)) > 0
+QUALIFY rank <= 10
+"""
+
+# Yearly counts of every suggested value picked alone, as DuckDB SQL.
+BATCH_COUNTS_FOR_SUGGESTIONS_SQL = f"""
+WITH s AS ({BATCH_SUGGEST_SQL}),
+r AS (SELECT DISTINCT record_id, mit_number, mit_title, mit_notation, mi_modification,
+             CAST(year(verified_on) AS INTEGER) AS year FROM registry_records),
+v AS (SELECT 'mit_number' AS field, mit_number AS value, year FROM r
+      UNION ALL SELECT 'mit_title', mit_title, year FROM r
+      UNION ALL SELECT 'mit_notation', mit_notation, year FROM r
+      UNION ALL SELECT 'mi_modification', mi_modification, year FROM r)
+SELECT s.field, s.query, s.value, s.rank, v.year, CAST(count(*) AS BIGINT) AS count
+FROM s JOIN v ON s.field = v.field AND s.value = v.value GROUP BY ALL
+"""
+
+
 def _catalog(spark, tables_dir):
     return cat.value_catalog(read_input(spark, tables_dir, "registry_records"))
 

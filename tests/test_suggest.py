@@ -111,6 +111,14 @@ def test_catalog_and_suggest_match_sql(spark, sf01):
                 render(suggestions.SUGGEST_SQL, field="mit_title", query="метр")) is None
 
 
+def test_batch_jobs_match_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        assert diff(suggestions.batch_suggest(spark, d), d, suggestions.BATCH_SUGGEST_SQL) is None
+        assert diff(suggestions.batch_counts_for_suggestions(spark, d), d,
+                    suggestions.BATCH_COUNTS_FOR_SUGGESTIONS_SQL) is None
+
+
 def test_counts_for_suggestions_have_rows(spark, sf01):
     out = suggestions.counts_for_suggestions(spark, sf01, "mit_title", "манометр", {}).collect()
     top = suggestions.suggest(spark, sf01, "mit_title", "манометр").collect()
