@@ -53,6 +53,17 @@ FROM p JOIN r ON (p.mit_number = '' OR p.mit_number = r.mit_number) AND (p.mit_t
 GROUP BY ALL
 """
 
+FREQUENT_COUNT_REQUESTS_SQL = f"""
+WITH p AS ({PARSE_COUNT_REQUESTS_SQL}),
+g AS (SELECT mit_number, mit_title, mit_notation, mi_modification, count(*) AS requests,
+             count(DISTINCT client_id) AS clients FROM p GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, mit_number COLLATE C, mit_title COLLATE C,
+                                        mit_notation COLLATE C, mi_modification COLLATE C) AS INTEGER) AS rank,
+       mit_number, mit_title, mit_notation, mi_modification, CAST(requests AS BIGINT) AS requests,
+       CAST(clients AS BIGINT) AS clients
+FROM g QUALIFY rank <= 100
+"""
+
 UNANSWERED_REQUESTS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM api_requests)
 SELECT endpoint, CAST(received_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS requests,

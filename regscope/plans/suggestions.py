@@ -25,6 +25,18 @@ SELECT DISTINCT field, value FROM (
 WHERE value IS NOT NULL AND value <> ''
 """
 
+CATALOG_VALUE_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT record_id, mit_number, mit_title, mit_notation, mi_modification,
+                  CAST(year(verified_on) AS INTEGER) AS year FROM registry_records),
+v AS (SELECT 'mit_number' AS field, mit_number AS value, year FROM r
+      UNION ALL SELECT 'mit_title', mit_title, year FROM r
+      UNION ALL SELECT 'mit_notation', mit_notation, year FROM r
+      UNION ALL SELECT 'mi_modification', mi_modification, year FROM r)
+SELECT field, value, CAST(count(*) AS BIGINT) AS records, CAST(min(year) AS INTEGER) AS first_year,
+       CAST(max(year) AS INTEGER) AS last_year, CAST(count(DISTINCT year) AS INTEGER) AS years
+FROM v WHERE value IS NOT NULL AND value <> '' GROUP BY ALL
+"""
+
 # Substring suggestions for one (field, query), as DuckDB SQL.
 SUGGEST_SQL = f"""
 WITH c AS ({VALUE_CATALOG_SQL})

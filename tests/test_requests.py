@@ -152,3 +152,11 @@ def test_quantiles_rank_error(spark, sf01):
         for p, col in ((0.5, "p50_ms"), (0.9, "p90_ms"), (0.99, "p99_ms")):
             rank = sum(1 for x in xs if x <= row[col])
             assert abs(rank - p * len(xs)) <= 0.01 * len(xs) + 1
+
+
+def test_frequent_requests_and_catalog_counts_match_sql(spark, data_root):
+    from regscope.plans import suggestions
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        assert diff(requests.frequent_count_requests(spark, d), d, requests.FREQUENT_COUNT_REQUESTS_SQL) is None
+        assert diff(suggestions.catalog_value_counts(spark, d), d, suggestions.CATALOG_VALUE_COUNTS_SQL) is None
