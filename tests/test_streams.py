@@ -6,7 +6,7 @@ from regscope.operators import debounce as db
 from regscope.operators.records import ingest_records
 from regscope.sources.schemas import API_REQUESTS, INPUT_EVENTS, REGISTRY_RECORDS
 from regscope.streaming import registry as reg_streams
-from regscope.streaming import typing as edit_streams
+from regscope.streaming import edits as edit_streams
 
 from .conftest import T0, at_ms
 from .fixtures import FIRED, EDITS, edits_df, records_df
