@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as a Java regex class (covers NBSP and the other
-# Zs separators, besides tabs and line breaks).
-_WS = r"[\p{Z}\s\x{0085}\x{200B}\x{FEFF}]"
+# Characters with the Unicode White_Space property (Java regex syntax).
+_WS = r"\p{IsWhite_Space}"
 _WS_RUN = _WS + "+"
 
 
@@ -30,4 +29,4 @@ def is_blank_only(text: Column) -> Column:
 
 def is_padded(text: Column) -> Column:
     """Has a non-white-space character and starts or ends with white space."""
-    return text.rlike(f"[^\\p{{Z}}\\s\\x{{0085}}\\x{{200B}}\\x{{FEFF}}]") & text.rlike(f"^{_WS}|{_WS}$")
+    return text.rlike(r"\P{IsWhite_Space}") & text.rlike(f"^{_WS}|{_WS}$")

@@ -112,3 +112,11 @@ def test_label_counts(spark, sf01):
     assert out.columns == ["Число записей", "Год поверки"]
     base = registry.yearly_counts(spark, sf01, {"mit_title": "Манометр"}).collect()
     assert [tuple(r) for r in out.collect()] == [(r["count"], r["year"]) for r in base]
+
+
+def test_unicode_white_space(spark):
+    from regscope.functions.text import is_blank_only, is_padded, normalize_title
+    # Invented texts: NBSP, ideographic space and a zero-width space (not white space).
+    df = spark.createDataFrame([(" ",), ("​",), ("　x",), ("Ёж    ёлка ",)], "t string")
+    got = [(r[0], r[1], r[2]) for r in df.select(is_blank_only(df.t), is_padded(df.t), normalize_title(df.t)).collect()]
+    assert got == [(True, False, ""), (False, False, "​"), (False, True, "x"), (False, True, "еж елка")]
