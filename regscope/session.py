@@ -32,16 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
     without that setting gets a folder of its own, since on a single machine
     a local folder is shared by every task.
     """
+    context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not base and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="regscope-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+        context.setCheckpointDir(base or tempfile.mkdtemp(prefix="regscope-"))
+    return (base or context.getCheckpointDir()).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -14,8 +14,6 @@ from regscope.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(app_name="regscope-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="regscope-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
