@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import mixing, packing, quality_rules, simhash, toxicity
+from . import chat, main_text, mixing, neighbours, packing, quality_rules, simhash, toxicity, urls, vectors
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+URL_RULES = [
+    urls.UrlRule("allow", "org", "/"),
+    urls.UrlRule("block", "example.org", "/es/"),
+    urls.UrlRule("block", "example.org", "/en/1"),
+    urls.UrlRule("allow", "com", "/fr/"),
+    urls.UrlRule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +62,31 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its group of near copies."""
     return simhash.simhash_groups(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def digest_conversations(conversations: DataFrame) -> DataFrame:
+    """What the formatted windows of each conversation hold, read back from them."""
+    return chat.conversation_digests(chat.format_conversations(conversations))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out from learning."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = neighbours.fit_quality(docs, labels.where(~held_out(5, 0, F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(5, 0, F.col("doc_id")).alias("held_out"), neighbours.quality(docs, model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed, and the explicit rule that says so, if any."""
+    return urls.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those with its label."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
