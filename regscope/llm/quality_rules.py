@@ -111,4 +111,7 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def keep_good(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that break no rule, with all their columns."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    return apply_rules(rows, "row", "text", rules).where("kept").select("row.*")
+    # A filter would be pushed below the measures, with every one of them spelled out again in it, many times over.
+    # It stays above a column that depends on a row's place, if only in form, so each measure is computed once.
+    kept = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return apply_rules(rows, "row", "text", rules).select("row", kept.alias("kept")).where("kept").select("row.*")
