@@ -11,14 +11,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _whole(body: Column, kind: str) -> Column:
+    """The body as ``kind``, NULL unless it is one valid JSON value with nothing after it.
+
+    The parser stops at the end of the first value, so the body is read as a
+    member of an object, whose last member shows that all of it was valid.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":1}')), f"struct<v:{kind},end:int>", strict)
+    return F.when(read["end"] == 1, read["v"])
+
+
 def object_members(body: Column) -> Column:
     """map<string, variant> of a JSON object body, else NULL."""
-    return F.from_json(body, "map<string,variant>")
+    return _whole(body, "map<string,variant>")
 
 
 def parsed(body: Column) -> Column:
     """The body as one variant, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    return _whole(body, "variant")
 
 
 def variant_type(value: Column) -> Column:
@@ -45,6 +56,6 @@ def as_integer(value: Column) -> Column:
     """A JSON integer, or a string of an optional '-' and digits, as BIGINT; else NULL."""
     vtype = variant_type(value)
     text = F.when(vtype == "STRING", value.cast("string"))
-    integral = vtype.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | vtype.rlike(r"^DECIMAL\(\d+,0\)$")
+    integral = vtype.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     return (F.when(integral, F.try_variant_get(value, "$", "bigint"))
-            .when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")))
+            .when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")))

@@ -53,7 +53,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folder names of the finished versions of a table, oldest first."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -81,7 +82,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder name of the newest committed version, or None."""
-    versions = _committed_versions(spark, path)
+    versions = committed_versions(spark, path)
     return versions[-1] if versions else None
 
 
@@ -92,14 +93,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of the table at ``path``."""
-    versions = _committed_versions(spark, path)
+    versions = committed_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no committed table at {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    return bool(_committed_versions(spark, path))
+    return bool(committed_versions(spark, path))
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

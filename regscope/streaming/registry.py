@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import ATTRIBUTES
 from ..operators.catalog import attribute_values
 from ..operators.records import year_of
 from ..operators.requests import LOOKUP, answerable_lookups
 from ..operators.suggest import batch_suggest, nest_suggestions
-from ..sources.tables import latest_version, path_exists, read_table, write_table
+from ..sources.tables import committed_versions, path_exists, read_table, write_table
 from .runner import not_in_table, run_available
 
 
@@ -62,64 +63,43 @@ def serve_lookup_stream(requests: DataFrame, catalog: DataFrame, out_path: str,
     return spark.read.schema(out_schema).parquet(out_path)
 
 
-def _catalog_delta(rows: DataFrame) -> DataFrame:
-    return (attribute_values(rows.withColumn("year", year_of()), keep=("year",))
-            .groupBy("field", "value").agg(F.count(F.lit(1)).alias("records"),
-                                           F.min("year").alias("first_year"), F.max("year").alias("last_year")))
-
-
-def _merge_catalog(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    if old is None:
-        merged = delta
-    else:
-        o, d = old.alias("o"), delta.alias("d")
-        merged = o.join(d, ["field", "value"], "full_outer").select(
-            "field", "value",
-            (F.coalesce("o.records", F.lit(0)) + F.coalesce("d.records", F.lit(0))).alias("records"),
-            F.least("o.first_year", "d.first_year").alias("first_year"),
-            F.greatest("o.last_year", "d.last_year").alias("last_year"))
-    return merged.select("field", "value", F.col("records").cast("long"), F.col("first_year").cast("int"),
-                         F.col("last_year").cast("int"))
-
-
-def upsert_value_catalog(raw: DataFrame, table_dir: str, max_days_per_merge: int = 1,
-                         through: dt.date | None = None) -> DataFrame:
-    """Merge registry rows into the catalog table in load-date order.
-
-    A batch is the rows loaded on one UTC date. ``table_dir`` holds
-    ``catalog/`` (one committed version per merge, labelled with the last
-    merged date) and ``merged_ids/`` (record_ids merged, with their load date). A
-    merge counts only record_ids not merged on an earlier date, appends its
-    ids, then commits the catalog version; a date already covered by the
-    latest version is skipped, so reapplying a batch changes nothing and a
-    restart resumes after the last committed date. ``max_days_per_merge``
-    merges a run of consecutive pending dates in one job when catching up;
-    the result equals applying them one by one.
+MERGED = "load_date date, record_id long, field string, value string, records long, first_year int, last_year int"
+
+
+def _merged(spark: SparkSession, table_dir: str) -> DataFrame:
+    versions = [f"{table_dir}/merged/{v}" for v in committed_versions(spark, f"{table_dir}/merged")]
+    return spark.read.schema(MERGED).parquet(*versions) if versions else spark.createDataFrame([], MERGED)
+
+
+def catalog_as_of(spark: SparkSession, table_dir: str, day: dt.date | None = None) -> DataFrame:
+    """The merged catalog (field, value, records, first_year, last_year) as it stood after ``day``; now by default."""
+    changes = _merged(spark, table_dir).where(F.col("field").isNotNull())
+    if day is not None:
+        changes = changes.where(F.col("load_date") <= F.lit(day))
+    return changes.groupBy("field", "value").agg(
+        F.sum("records").alias("records"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
+
+
+def upsert_value_catalog(raw: DataFrame, table_dir: str, through: dt.date | None = None) -> DataFrame:
+    """Merge registry rows that are not merged yet, and return the catalog.
+
+    Every merge adds one committed version below ``table_dir``. It holds the
+    record_ids it merged and what they change in the catalog on each UTC load
+    date, so both count or neither does: a merge that was cut off is done again,
+    and merging the same rows again changes nothing. Rows may come late to a date
+    that was merged before. All waiting dates are merged in one job, and
+    ``catalog_as_of`` gives the state after any of them. ``through`` leaves later
+    load dates for another time.
     """
     spark = raw.sparkSession
-    cat_path, ids_path = f"{table_dir}/catalog", f"{table_dir}/merged_ids"
     loaded = raw.withColumn("load_date", F.to_date("loaded_at"))
-    last = latest_version(spark, cat_path)
-    done_through = dt.datetime.strptime(last[2:10], "%Y%m%d").date() if last else None
-    pending = loaded.select("load_date").distinct()
-    if done_through is not None:
-        pending = pending.where(F.col("load_date") > F.lit(done_through))
     if through is not None:
-        pending = pending.where(F.col("load_date") <= F.lit(through))
-    # One row per load date: a bounded list (days), not data.
-    dates = sorted(r["load_date"] for r in pending.collect())
-    for start in range(0, len(dates), max_days_per_merge):
-        chunk = dates[start:start + max_days_per_merge]
-        lo, hi = chunk[0], chunk[-1]
-        rows = loaded.where(F.col("load_date").isin(chunk))
-        first = rows.groupBy("record_id").agg(F.min("load_date").alias("load_date"))
-        if path_exists(spark, ids_path):
-            seen = spark.read.parquet(ids_path).where(F.col("load_date") < F.lit(lo)).select("record_id")
-            first = first.join(seen, "record_id", "left_anti")
-        fresh = rows.join(first, ["record_id", "load_date"], "left_semi").dropDuplicates(["record_id"])
-        old = read_table(spark, cat_path) if latest_version(spark, cat_path) else None
-        merged = _merge_catalog(old, _catalog_delta(fresh))
-        first.write.mode("append").parquet(ids_path)
-        write_table(merged, cat_path, label=hi.strftime("%Y%m%d"))
-    return read_table(spark, cat_path).select("field", "value", "records", "first_year", "last_year")
-
+        loaded = loaded.where(F.col("load_date") <= F.lit(through))
+    done = _merged(spark, table_dir).where(F.col("record_id").isNotNull()).select("record_id")
+    kept = ["load_date", "loaded_at", "verified_on", *ATTRIBUTES]
+    fresh = (loaded.join(done, "record_id", "left_anti").groupBy("record_id").agg(F.min(F.struct(*kept)).alias("r"))
+             .select("record_id", "r.*").withColumn("year", year_of()))
+    changes = (attribute_values(fresh, keep=("load_date", "year")).groupBy("load_date", "field", "value")
+               .agg(F.count(F.lit(1)).alias("records"), F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year")))
+    write_table(fresh.select("load_date", "record_id").unionByName(changes, allowMissingColumns=True), f"{table_dir}/merged")
+    return catalog_as_of(spark, table_dir)

@@ -4,6 +4,7 @@ import os
 from regscope.operators import catalog as cat
 from regscope.operators import debounce as db
 from regscope.operators.records import ingest_records
+from regscope.plans import streams as plans
 from regscope.sources.schemas import API_REQUESTS, INPUT_EVENTS, REGISTRY_RECORDS
 from regscope.streaming import registry as reg_streams
 from regscope.streaming import edits as edit_streams
@@ -122,6 +123,34 @@ def test_upsert_catalog_is_idempotent_and_resumes(spark, scratch):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, final.collect()), key=str)
 
 
+def test_catalog_merge_takes_rows_that_come_late_to_a_merged_date(spark, scratch):
+    raw, table = records_df(spark), os.path.join(scratch, "cat")
+    ids = sorted(r["record_id"] for r in raw.select("record_id").distinct().collect())
+    reg_streams.upsert_value_catalog(raw.where(raw.record_id != ids[0]), table)
+    final = reg_streams.upsert_value_catalog(raw, table)
+    exp = cat.catalog_value_counts(ingest_records(raw)).drop("years")
+    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+    day = raw.agg({"loaded_at": "min"}).first()[0].date()
+    early = raw.where(raw.loaded_at < dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+    exp = cat.catalog_value_counts(ingest_records(early)).drop("years")
+    got = reg_streams.catalog_as_of(spark, table, day)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+
+
+def test_replay_keeps_edits_of_every_batch(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    folder = os.path.join(tables, "input_events.parquet")
+    os.makedirs(folder)
+    edits = edits_df(spark)
+    times = sorted(r["ts"] for r in edits.select("ts").collect())
+    middle = times[len(times) // 2]
+    write_batch(spark, edits.where(edits.ts < middle), folder, "b0")
+    write_batch(spark, edits.where(edits.ts >= middle), folder, "b1")
+    got = plans.debounce_stream(spark, tables, out, files_per_batch=1)
+    expected = db.fired_lookups(edits)
+    assert sorted(r["event_id"] for r in got.collect()) == sorted(r["event_id"] for r in expected.collect())
+
+
 def test_typed_lookup_stream_equals_batch(spark, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
