@@ -37,8 +37,8 @@ CONTEXT = 6
 #: A whole word of at least this length may be misspelled by one edit.
 FUZZY_CHARS = 5
 SHORTEST, LONGEST = 3, 12
-#: Least likelihood-ratio statistic of a learned term; chance gives less, even among a million candidates.
-EVIDENCE = 35.0
+#: Least likelihood-ratio statistic of a learned term; chance gives as much about once among 400,000 candidates.
+EVIDENCE = 22.0
 #: Words remembered by a task, so that each is walked only once.
 REMEMBERED = 500_000
 #: Prior of the model: the intercept and the weights of the ``evidence``.
