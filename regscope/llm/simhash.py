@@ -17,6 +17,7 @@ connected components join the forests.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -54,8 +55,8 @@ def text_fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -
     hash_of, n = xxhash.xxh64_intdigest, max(1, len(words) - shingle_words + 1)
     spans = zip(starts[:n], ends[-n:].tolist())
     ones = np.zeros(64, dtype=np.int64)
-    for k in range(0, n, HASHES):
-        hashes = np.array([hash_of(joined[a:b], seed) for (a, b), _ in zip(spans, range(min(HASHES, n - k)))], dtype=">u8")
+    for _ in range(0, n, HASHES):
+        hashes = np.array([hash_of(joined[a:b], seed) for a, b in islice(spans, HASHES)], dtype=">u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
 
