@@ -83,7 +83,8 @@ def mix_plan(docs: DataFrame, weights: Callable[[int], list[float]] = cyclic_wei
     upto = Window.partitionBy("source").orderBy("at")
     sums = (sized.groupBy("source", at.alias("at")).agg(F.sum("size").alias("n"))
             .withColumn("before", F.sum("n").over(upto) - F.col("n")))
-    edge = _with_plan(sums, planned).where("before <= need and before + n > need").select("source", "at", "before", "need")
+    # Sizes are whole numbers, so a need below 1 takes no document.
+    edge = _with_plan(sums, planned).where("need >= 1 and before <= need and before + n > need").select("source", "at", "before", "need")
     # Within it, documents in the order of their hash as long as they fit.
     inside = sized.withColumn("at", at).join(
         F.broadcast(edge.withColumnsRenamed({"source": "s", "at": "e"})), F.col("source").eqNullSafe(F.col("s")) & (F.col("at") == F.col("e")))
@@ -92,10 +93,9 @@ def mix_plan(docs: DataFrame, weights: Callable[[int], list[float]] = cyclic_wei
         F.max(F.when(F.col("taken") <= F.col("need"), F.col("h"))).alias("h"),
         F.coalesce(F.max(F.when(F.col("taken") <= F.col("need"), F.col("taken"))), F.first("before")).alias("taken"),
         F.first("at").alias("at"))
-    # No document of the range fits: the limit is where the range begins.
-    cut = F.coalesce(F.col("h"), F.shiftleft(F.col("at"), 64 - RANGE_BITS) - 1)
-    cuts = {r["source"]: (r["cut"], r["taken"]) for r in taken.select("source", cut.alias("cut"), "taken").collect()}
     top, bottom = (1 << 63) - 1, -(1 << 63)
+    # If no document of the range fits, the limit is where the range begins.
+    cuts = {r["source"]: (max(bottom, (r["at"] << 64 - RANGE_BITS) - 1) if r["h"] is None else r["h"], r["taken"]) for r in taken.collect()}
     fields = "source string, source_size long, target double, whole int, cut long, last array<long>, gap double"
     rows = []
     for source, n, target, whole, need in plan:
