@@ -175,11 +175,16 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The document with the smallest id of each group of near copies, with all its columns.
+    """One document of each group of near copies, with all its columns.
 
-    Of repeated rows with that id, one stays. A document without an id is kept.
+    It is the one with the smallest id, those without an id last. Among
+    documents that share this id, a digest of their texts decides; of repeated
+    rows, one stays.
     """
-    groups = simhash_groups(docs, id_col, text_col, **options)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    first = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return first.unionByName(docs.where(F.col(id_col).isNull()))
+    # An id can be missing or stand for several texts; with the digest, it names one group.
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), digest.alias("digest"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    groups = simhash_groups(rows.select("key", F.col("doc")[text_col].alias("text")), "key", "text", **options)
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
