@@ -16,10 +16,12 @@ def _whole(body: Column, kind: str) -> Column:
 
     The parser stops at the end of the first value, so the body is read as a
     member of an object, whose last member shows that all of it was valid.
+    Further members would fit there as well, but not into an array.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     read = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":1}')), f"struct<v:{kind},end:int>", strict)
-    return F.when(read["end"] == 1, read["v"])
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    return F.when((read["end"] == 1) & (F.size(alone) == 1), read["v"])
 
 
 def object_members(body: Column) -> Column:

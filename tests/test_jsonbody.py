@@ -6,6 +6,7 @@ from regscope.functions.jsonbody import as_integer, object_members, parsed
 BODIES = {
     '{"a":1}': True, ' {"a":{"b":[]}} ': True, "{}": True,
     '{"a":1} trailing': False, "{'a':1}": False, '{"a":NaN}': False, '{"a":1': False, "oops": False, "": False,
+    '{"a":1},"x":2': False, '{"a":1},"end":1} x': False, '{"a":1},2': False, '{"a":1}] x': False, '{"a":1},': False,
 }
 
 
