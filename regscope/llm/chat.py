@@ -20,6 +20,7 @@ from hashlib import sha256
 from itertools import groupby
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,10 @@ def unescape(text: str) -> str:
     return ESCAPED.sub("", text)
 
 
-def format_turn(turn: Turn) -> str:
+def format_turn(turn: Turn, escaped: str | None = None) -> str:
+    """The turn as written; ``escaped`` is its escaped text, if known."""
     role = turn.role.replace("\\", "\\\\").replace("\n", "\\n")
-    return f"### {role}\n{escape(turn.text)}\n</turn>\n"
+    return f"### {role}\n{escape(turn.text) if escaped is None else escaped}\n</turn>\n"
 
 
 def read_turns(text: str) -> Iterator[tuple[Turn, int]]:
@@ -85,15 +87,20 @@ def turn_windows(turns: Iterable[Turn], count, budget: int, history: int, histor
     with the system turn, gets a window of its own. Turns are read one at a time,
     so memory doesn't grow with the length of the conversation.
     """
+    written = ((turn, format_turn(turn)) for turn in turns)
+    return written_windows(((turn, text, count(text)) for turn, text in written), budget, history, history_share)
+
+
+def written_windows(turns: Iterable[tuple[Turn, str, int]], budget: int, history: int, history_share: float = 0.25) -> Iterator[Window]:
+    """``turn_windows`` of turns that come with their written form and its tokens."""
     system: list[tuple[Turn, str]] = []
     context: list[tuple[Turn, str]] = []
     new: list[tuple[Turn, str]] = []
     latest: deque[tuple[tuple[Turn, str], int]] = deque(maxlen=history)
     # Prefix sums of tokens: up to the turn at hand, and where the open window begins, with its context counted in.
     upto = since = system_tokens = 0
-    for turn in turns:
-        item = turn, format_turn(turn)
-        size = count(item[1])
+    for turn, written, size in turns:
+        item = turn, written
         if new and upto + size - since > budget:
             yield _window(context, new)
             context, new, since = list(system), [], upto - system_tokens
@@ -140,18 +147,30 @@ def format_conversations(conversations: DataFrame, budget: int = 1024, history:
     other in one partition. Other columns are ignored.
     """
     vocabulary = share_vocabulary(conversations.sparkSession, ranks_path)
+
+    @F.pandas_udf("escaped string, tokens long")
+    def measure(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        encode = encoding(vocabulary.value).encode_ordinary
+        escaped = [escape(t) for t in texts]
+        tokens = [len(encode(format_turn(Turn(r, t), e))) for r, t, e in zip(roles, texts, escaped)]
+        return pd.DataFrame({"escaped": [None if e == t else e for e, t in zip(escaped, texts)], "tokens": tokens})
+
+    # A conversation is put together by one task, so its turns are escaped and tokenised before they are gathered.
     rows = conversations.select(
         F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col), F.lit("")).alias("role"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text")).repartition("id").sortWithinPartitions("id", "turn", "role", "text")
+        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("measured", measure("role", "text")).select(
+        "id", "turn", "role", "text", "measured.*").repartition("id").sortWithinPartitions("id", "turn", "role", "text")
     kind = rows.schema["id"].dataType
     schema = pa.schema([("id", to_arrow_type(kind)), ("window", pa.int64()), ("text", pa.string()), ("repeated", pa.int64()), ("loss", SPANS)])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary.value).encode_ordinary
+        def written(r: dict) -> tuple[Turn, str, int]:
+            turn = Turn(r["role"], r["text"])
+            return turn, format_turn(turn, r["escaped"] or r["text"]), r["tokens"]
+
         return _batches(((id_, k, w.text, w.repeated, [{"start": a, "end": b} for a, b in w.loss])
                          for id_, turns in groupby(_rows(batches), lambda r: r["id"])
-                         for k, w in enumerate(turn_windows((Turn(r["role"], r["text"]) for r in turns),
-                                                            lambda t: len(encode(t)), budget, history))), schema)
+                         for k, w in enumerate(written_windows(map(written, turns), budget, history))), schema)
 
     spans = "array<struct<start: long, end: long>>"
     return rows.mapInArrow(windows, f"id {kind.simpleString()}, window long, text string, repeated long, loss {spans}").withColumnRenamed("id", id_col)
