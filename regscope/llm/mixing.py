@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -25,6 +26,9 @@ from ..session import shared_dir
 RANGE_BITS = 12
 #: Documents that close a source's gap at most, and the share of its target that is near enough.
 CLOSING, TOLERANCE = 5, 0.002
+_SOURCE = [("source", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("whole", pa.int32())]
+PLANNED = pa.schema([*_SOURCE, ("need", pa.float64())])
+CUT = pa.schema([*_SOURCE, ("cut", pa.int64()), ("last", pa.list_(pa.int64())), ("gap", pa.float64())])
 
 
 def water_fill(sizes: list[int], weights: list[float], total: float, max_epochs: float) -> list[float]:
@@ -76,7 +80,7 @@ def mix_plan(docs: DataFrame, weights: Callable[[int], list[float]] = cyclic_wei
     for r, target in zip(totals, targets):
         whole = min(max_epochs, int(target // r["n"])) if r["n"] else 0
         plan.append((r["source"], r["n"], target, whole, target - whole * r["n"]))
-    planned = spark.createDataFrame(plan, "source string, source_size long, target double, whole int, need double")
+    planned = _table(spark, plan, PLANNED)
 
     # The hash range in which one more copy of each document reaches the need.
     at = F.shiftright("h", 64 - RANGE_BITS)
@@ -96,13 +100,12 @@ def mix_plan(docs: DataFrame, weights: Callable[[int], list[float]] = cyclic_wei
     top, bottom = (1 << 63) - 1, -(1 << 63)
     # If no document of the range fits, the limit is where the range begins.
     cuts = {r["source"]: (max(bottom, (r["at"] << 64 - RANGE_BITS) - 1) if r["h"] is None else r["h"], r["taken"]) for r in taken.collect()}
-    fields = "source string, source_size long, target double, whole int, cut long, last array<long>, gap double"
     rows = []
     for source, n, target, whole, need in plan:
         limit, have = cuts.get(source, (top if need >= n > 0 else bottom, 0))
         rows.append((source, n, target, whole, limit, [], need - have))
     for _ in range(CLOSING):
-        planned = spark.createDataFrame(rows, fields)
+        planned = _table(spark, rows, CUT)
         off = F.abs(F.col("gap") - F.col("size"))
         best = (_with_plan(sized, planned).where((F.col("gap") > TOLERANCE * F.col("target")) & (off < F.col("gap")))
                 .where((F.col("h") > F.col("cut")) & ~F.array_contains("last", F.col("h")))
@@ -111,7 +114,12 @@ def mix_plan(docs: DataFrame, weights: Callable[[int], list[float]] = cyclic_wei
         if not found:
             break
         rows = [(*r[:5], r[5] + [found[r[0]]["h"]], r[6] - found[r[0]]["size"]) if r[0] in found else r for r in rows]
-    return spark.createDataFrame(rows, fields).drop("gap")
+    return _table(spark, rows, CUT).drop("gap")
+
+
+def _table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """A small table made in the driver. Rows handed over as Arrow need no Python workers to unpickle them."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema))
 
 
 def _order(id_: Column, seed: int) -> Column:

@@ -37,8 +37,8 @@ CONTEXT = 6
 #: A whole word of at least this length may be misspelled by one edit.
 FUZZY_CHARS = 5
 SHORTEST, LONGEST = 3, 12
-#: Least likelihood-ratio statistic of a learned term; chance gives as much about once among 400,000 candidates.
-EVIDENCE = 22.0
+#: Least likelihood-ratio statistic of a learned term; ``choose_evidence`` picks it from labelled documents.
+EVIDENCE = 15.0
 #: Words remembered by a task, so that each is walked only once.
 REMEMBERED = 500_000
 #: Prior of the model: the intercept and the weights of the ``evidence``.
@@ -171,7 +171,7 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["term", "toxic", "clean"])
 
 
-def typical_terms(counted: list[tuple[str, int, int]], toxic: int, clean: int) -> list[str]:
+def typical_terms(counted: list[tuple[str, int, int]], toxic: int, clean: int, least: float = EVIDENCE) -> list[str]:
     """The shortest terms that tell toxic from clean documents, each as long as its toxic documents allow."""
     def evidence(a: int, b: int) -> float:
         part = lambda seen, n: seen * math.log(seen / (n * (a + b) / (toxic + clean))) if seen else 0.0
@@ -184,7 +184,7 @@ def typical_terms(counted: list[tuple[str, int, int]], toxic: int, clean: int) -
         a, b = counts[term]
         if term in longer or any(term[:k] in chosen for k in range(SHORTEST, len(term))):
             continue
-        if evidence(a, b) >= EVIDENCE and a * clean >= 50 * b * toxic and b * 1000 <= clean:
+        if evidence(a, b) >= least and a * clean >= 50 * b * toxic and b * 1000 <= clean:
             chosen.add(term)
     return sorted(chosen)
 
@@ -216,7 +216,8 @@ def _one_per_copy(sample: DataFrame, seed: int) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_clean: int = 4000,
-                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+                 least_evidence: float = EVIDENCE, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic") -> ToxicityModel:
     """Learn from labelled documents: about ``max_toxic`` and ``max_clean`` of them at most, picked by a hash of the id.
 
     Rows without a label are ignored; without any labels, the model is the list of insults with its prior.
@@ -241,7 +242,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_
                    .where(((F.col("toxic") >= 3) & (F.col("toxic") * clean > 10 * F.col("clean") * toxic))
                           | F.col("term").isin(sorted(known))))
         counts = {r["term"]: (r["toxic"], r["clean"]) for r in counted.collect()}
-        learned = typical_terms([(t, *n) for t, n in counts.items()], toxic, clean)
+        learned = typical_terms([(t, *n) for t, n in counts.items()], toxic, clean, least_evidence)
         known = {t for t in known if counts.get(t, (0, 0))[1] * 1000 <= clean}
     terms = sorted(t for t in known if not any(t.startswith(x) for x in learned)) + learned
     # A term that ordinary words of clean documents resemble mustn't match misspellings.
@@ -275,3 +276,21 @@ def toxicity(model: ToxicityModel, text: Column | str) -> Column:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
     return of(text)
+
+
+def choose_evidence(docs: DataFrame, labels: DataFrame, candidates: list[float], folds: int = 3, toxic_from: float = 0.7,
+                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> dict[float, float]:
+    """Cross-validated F1 of each least evidence: every fold of ``labels`` is judged by a model of the others."""
+    fold = F.crc32(F.concat(F.lit("fold:"), F.col(id_col).cast("string"))) % folds
+    scores = {}
+    for least in candidates:
+        caught = missed = wrong = 0
+        for k in range(folds):
+            model = fit_toxicity(docs, labels.where(fold != k), least_evidence=least, id_col=id_col, text_col=text_col, label_col=label_col)
+            judged = docs.join(labels.where(fold == k).select(id_col, F.col(label_col).alias("_toxic")), id_col)
+            found, toxic = toxicity(model, text_col) >= toxic_from, F.col("_toxic") == 1
+            counts = judged.select(found.alias("found"), toxic.alias("toxic")).groupBy("found", "toxic").count().collect()
+            n = {(r["found"], r["toxic"]): r["count"] for r in counts}
+            caught, missed, wrong = caught + n.get((True, True), 0), missed + n.get((False, True), 0), wrong + n.get((True, False), 0)
+        scores[least] = 2 * caught / max(1, 2 * caught + missed + wrong)
+    return scores
