@@ -38,7 +38,7 @@ CONTEXT = 6
 FUZZY_CHARS = 5
 SHORTEST, LONGEST = 3, 12
 #: Least likelihood-ratio statistic of a learned term; ``choose_evidence`` picks it from labelled documents.
-EVIDENCE = 15.0
+EVIDENCE = 25.0
 #: Words remembered by a task, so that each is walked only once.
 REMEMBERED = 500_000
 #: Prior of the model: the intercept and the weights of the ``evidence``.
