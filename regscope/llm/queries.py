@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import chat, main_text, mixing, neighbours, packing, quality_rules, simhash, toxicity, urls, vectors
+from . import chat, cross_polytope, fill_in_middle, main_text, mixing, neighbours, packing, quality_rules, simhash, toxicity, urls, vectors
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -90,3 +90,15 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and group of every embedding among those with its label."""
     return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def rearrange_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the output and of the text restored from it."""
+    pieces = fill_in_middle.rearrange(_table(spark, tables_dir, "documents"), share=50, spm_share=80, seed=42)
+    read = fill_in_middle.digests(fill_in_middle.restore(pieces))
+    return read.withColumnRenamed("units", "n")
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth id."""
+    return cross_polytope.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
