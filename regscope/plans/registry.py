@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.criteria import normalize_criteria
 from ..operators import clusters, learn, profile, records
 from ..session import run_dir, shared_dir
+from ..sources import tables
 from ..sources.tables import publish, read_input
 
 # Records de-duplicated by record_id with the derived year, as DuckDB SQL.
@@ -205,3 +206,9 @@ def label_counts(spark: SparkSession, tables_dir: str, criteria: Mapping[str, st
     """The statistics result with the page's column labels, count first, then year."""
     counts = yearly_counts(spark, tables_dir, criteria)
     return records.label_counts(counts, read_input(spark, tables_dir, "search_fields"))
+
+
+def read_records(spark: SparkSession, tables_dir: str, table: str, columns: Mapping[str, str],
+                 date_col: str | None = None) -> DataFrame:
+    """Any table of the folder as searchable records, each attribute supplied by the column named for it."""
+    return tables.read_records(spark, tables.table_path(tables_dir, table), dict(columns), date_col)

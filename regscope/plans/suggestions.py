@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from .. import ATTRIBUTES
 from ..functions.criteria import criteria_predicate, normalize_criteria
 from ..operators import catalog as cat
 from ..operators import suggest as sg
-from ..operators.records import ingest_records
+from ..operators.records import ingest_records, yearly_count_cube
 from ..operators.requests import parse_lookup_requests
 from ..session import run_dir
+from ..sources.published import Build, publish_set
 from ..sources.tables import publish, read_input
 
 VALUE_CATALOG_SQL = """
@@ -168,3 +170,24 @@ def suggestion_index_short_queries(spark: SparkSession, tables_dir: str, out_dir
     out = out_dir or run_dir(spark, "suggestion_index_short_queries")
     index = sg.short_query_index(_catalog(spark, tables_dir))
     return publish(index, f"{out}/index")
+
+
+#: The tables behind both endpoints. The last three are made from the first as it was written, so all hold the same rows.
+SEARCH_TABLES = {
+    "value_counts": Build(lambda tables: cat.catalog_value_counts(tables["records"])),
+    "short_text_suggestions": Build(lambda tables: sg.short_query_index(cat.value_catalog(tables["records"])), ("field",)),
+    "yearly_counts": Build(lambda tables: yearly_count_cube(tables["records"]), ("mask",)),
+}
+
+
+def publish_search_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build all tables that searches are answered from, publish them together, and return their row counts.
+
+    ``sources.published.latest_set`` gives readers the newest complete set, and
+    ``operators.serving`` answers requests from it.
+    """
+    out = out_dir or run_dir(spark, "publish_search_tables")
+    records = Build(lambda _: ingest_records(read_input(spark, tables_dir, "registry_records")))
+    tables = publish_set(spark, f"{out}/search", {"records": records, **SEARCH_TABLES})
+    counts = [tables[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name in ("records", *SEARCH_TABLES)]
+    return reduce(DataFrame.union, counts)

@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, TimestampType
 
 from .. import ATTRIBUTES
 
@@ -109,22 +110,36 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return df.sparkSession.read.parquet(version)
 
 
-def read_records(spark: SparkSession, path: str, format: str = "parquet", columns: dict[str, str] | None = None,
-                 date_col: str | None = "verified_on", schema=None) -> DataFrame:
-    """Load any registry export as a records table.
+def read_records(spark: SparkSession, path: str, columns: dict[str, str], date_col: str | None = None,
+                 format: str = "parquet", schema=None) -> DataFrame:
+    """Load a table of any layout as searchable records: the four attributes and ``year``.
 
-    ``columns`` maps source column names to ``record_id`` and the four
-    attribute names; attributes are cast to string; ``year`` is the calendar
-    year of ``date_col`` (NULL when it is None or the date is NULL).
+    ``columns`` maps attributes to the columns that supply them, and one column may
+    supply several. An attribute that isn't mapped is NULL. Text stays as stored,
+    and whole numbers become plain digits. ``year`` is the calendar year of
+    ``date_col`` as stored, whatever the session's time zone. Every row gives one record.
     """
+    unknown = sorted(set(columns) - set(ATTRIBUTES))
+    if unknown:
+        raise ValueError(f"unknown search attribute(s): {', '.join(unknown)}")
     reader = spark.read.format(format)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(path)
-    for src, dst in (columns or {}).items():
-        df = df.withColumnRenamed(src, dst)
-    attrs = [F.col(a).cast("string").alias(a) if a in df.columns else F.lit(None).cast("string").alias(a)
-             for a in ATTRIBUTES]
-    year = F.year(F.col(date_col)).cast("int") if date_col else F.lit(None).cast("int")
-    keep = [c for c in df.columns if c not in ATTRIBUTES]
-    return df.select(*keep, *attrs, year.alias("year"))
+    table = (reader.schema(schema) if schema is not None else reader).load(path)
+    attrs = [_as_text(table, columns[a]) if a in columns else F.lit(None).cast("string") for a in ATTRIBUTES]
+    year = F.lit(None) if date_col is None else F.year(_stored_date(table, date_col))
+    return table.select(*[c.alias(a) for c, a in zip(attrs, ATTRIBUTES)], year.cast("int").alias("year"))
+
+
+def _as_text(table: DataFrame, name: str) -> Column:
+    value = table[name]
+    if isinstance(table.schema[name].dataType, FractionalType):
+        whole = (value == F.floor(value)) & (F.abs(value) < 1e18)
+        return F.when(whole, value.cast("decimal(38,0)").cast("string")).otherwise(value.cast("string"))
+    return value.cast("string")
+
+
+def _stored_date(table: DataFrame, name: str) -> Column:
+    """The date of a column; that of a timestamp with a time zone is its date in UTC."""
+    value = table[name]
+    if isinstance(table.schema[name].dataType, TimestampType):
+        return F.date_from_unix_date(F.floor(F.unix_micros(value) / F.lit(86_400_000_000)).cast("int"))
+    return value.cast("date")

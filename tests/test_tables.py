@@ -1,6 +1,10 @@
 import os
+from collections import Counter
 
-from regscope.sources.tables import has_table, publish, read_table, write_table
+import pytest
+from pyspark.sql import functions as F
+
+from regscope.sources.tables import has_table, publish, read_records, read_table, write_table
 
 
 def test_versions_replace_without_deleting(spark, scratch):
@@ -19,13 +23,18 @@ def test_labels_order_versions(spark, scratch):
     assert read_table(spark, path).count() == 1
 
 
-def test_read_records_renames_and_derives_year(spark, scratch):
-    import datetime as dt
-    from regscope.sources.tables import read_records
+def test_records_of_another_layout(spark, scratch):
     path = os.path.join(scratch, "export")
-    spark.createDataFrame([(1, 7, "Манометр", dt.date(2021, 5, 1))], "id long, num int, title string, d date") \
-        .write.parquet(path)
-    out = read_records(spark, path, columns={"id": "record_id", "num": "mit_number", "title": "mit_title"},
-                       date_col="d").collect()[0]
-    assert (out["record_id"], out["mit_number"], out["mit_title"], out["mit_notation"], out["year"]) == \
-        (1, "7", "Манометр", None, 2021)
+    rows = [(7, "Манометр ", 3.0, "2021-12-31 23:30:00"), (7, "Манометр ", 3.0, "2021-12-31 23:30:00"), (None, "", 2.5, None)]
+    spark.createDataFrame(rows, "num int, title string, size double, at string").withColumn("at", F.col("at").cast("timestamp")).write.parquet(path)
+    columns = {"mit_number": "num", "mit_title": "title", "mit_notation": "title", "mi_modification": "size"}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        out = read_records(spark, path, columns, "at")
+        assert out.columns == ["mit_number", "mit_title", "mit_notation", "mi_modification", "year"]
+        assert Counter(map(tuple, out.collect())) == {("7", "Манометр ", "Манометр ", "3", 2021): 2, (None, "", "", "2.5", None): 1}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert read_records(spark, path, {"mit_title": "num"}).distinct().count() == 2
+    with pytest.raises(ValueError):
+        read_records(spark, path, {"title": "title"})
