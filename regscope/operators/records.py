@@ -56,13 +56,13 @@ def yearly_counts(raw: DataFrame, criteria: Mapping[str, str | None] | None, mat
     return count_by_year(filter_records(raw, criteria, match, year).select("record_id", "year"))
 
 
-def attribute_combinations(records: DataFrame, attrs=ATTRIBUTES) -> DataFrame:
-    """Records pre-aggregated to (attrs, year, n), with '' turned to NULL.
+def attribute_combinations(records: DataFrame, attrs=ATTRIBUTES, by=("year",)) -> DataFrame:
+    """Records pre-aggregated to (attrs, by, n), with '' turned to NULL.
 
     This is the small table the cube and the batch answers are built from.
     """
-    return (records.select(*[F.nullif(F.col(a), F.lit("")).alias(a) for a in attrs], "year")
-            .groupBy(*attrs, "year").agg(F.count(F.lit(1)).alias("n")))
+    return (records.select(*[F.nullif(F.col(a), F.lit("")).alias(a) for a in attrs], *by)
+            .groupBy(*attrs, *by).agg(F.count(F.lit(1)).alias("n")))
 
 
 def yearly_count_cube(records: DataFrame, attrs=ATTRIBUTES, masks=range(16)) -> DataFrame:

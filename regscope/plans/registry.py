@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.criteria import normalize_criteria
-from ..operators import clusters, learn, profile, records
+from ..operators import clusters, history, learn, profile, records
 from ..session import run_dir, shared_dir
 from ..sources import tables
 from ..sources.tables import publish, read_input
@@ -110,6 +110,13 @@ f AS (SELECT field, value, min(y) AS year FROM v WHERE value IS NOT NULL AND val
 SELECT field, CAST(year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS new_values FROM f GROUP BY ALL
 """
 
+YEAR_COMPLETENESS_BY_LOAD_MONTH_SQL = f"""
+WITH m AS (SELECT year, CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS load_month, count(*) AS loaded
+           FROM ({RECORDS_SQL}) r GROUP BY ALL),
+s AS (SELECT *, sum(loaded) OVER (PARTITION BY year ORDER BY load_month) AS so_far, sum(loaded) OVER (PARTITION BY year) AS total FROM m)
+SELECT year, load_month, CAST(loaded AS BIGINT) AS loaded, CAST(so_far AS BIGINT) AS loaded_so_far, CAST(so_far AS DOUBLE) / total AS share FROM s
+"""
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.ingest_records(read_input(spark, tables_dir, "registry_records"))
@@ -212,3 +219,8 @@ def read_records(spark: SparkSession, tables_dir: str, table: str, columns: Mapp
                  date_col: str | None = None) -> DataFrame:
     """Any table of the folder as searchable records, each attribute supplied by the column named for it."""
     return tables.read_records(spark, tables.table_path(tables_dir, table), dict(columns), date_col)
+
+
+def year_completeness_by_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each verification year's count was after each month of loading."""
+    return history.year_completeness_by_load_month(_records(spark, tables_dir))

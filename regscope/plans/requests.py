@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import answers, learn, logs, requests
+from ..operators import answers, history, learn, logs, requests
 from ..operators.records import ingest_records
 from ..operators.catalog import catalog_value_counts, value_catalog
 from ..operators.suggest import contains_matches
-from ..session import run_dir
+from ..session import run_dir, shared_dir
 from ..sources.tables import publish, read_input
 
 # Usable /statistics requests as DuckDB SQL (one row per request_id).
@@ -77,6 +77,44 @@ SELECT endpoint, CAST(responded_at AS DATE) AS day, status, CAST(count(*) AS BIG
 FROM api_responses JOIN r USING (request_id) GROUP BY ALL
 """
 
+# Counts as of the snapshot that answered, joined on the plain conditions.
+STALE_OR_WRONG_COUNTS_SQL = f"""
+WITH p AS ({PARSE_COUNT_REQUESTS_SQL}),
+ok AS (SELECT request_id, responded_at, body FROM api_responses WHERE status = 200
+       QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY responded_at DESC, body COLLATE C DESC) = 1),
+a AS (SELECT p.*, ok.responded_at, ok.body FROM p JOIN ok USING (request_id)),
+e AS (SELECT request_id, unnest(CAST(CAST(body AS JSON) AS JSON[])) AS e FROM a
+      WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'),
+l AS (SELECT request_id, TRY_CAST(e->>'$.year' AS INTEGER) AS year, sum(TRY_CAST(e->>'$.count' AS BIGINT)) AS n FROM e
+      WHERE TRY_CAST(e->>'$.count' AS BIGINT) IS NOT NULL GROUP BY ALL),
+r AS (SELECT DISTINCT * FROM registry_records),
+m AS (SELECT a.request_id, CAST(year(r.verified_on) AS INTEGER) AS year, r.loaded_at,
+             (SELECT max_by(loaded_until, (live_from, switch_id)) FROM snapshot_switches WHERE live_from <= a.responded_at) AS until
+      FROM a JOIN r ON (a.mit_number = '' OR a.mit_number = r.mit_number) AND (a.mit_title = '' OR a.mit_title = r.mit_title)
+                   AND (a.mit_notation = '' OR a.mit_notation = r.mit_notation)
+                   AND (a.mi_modification = '' OR a.mi_modification = r.mi_modification)),
+c AS (SELECT request_id, year, count(*) AS n, count(*) FILTER (WHERE loaded_at < until) AS then_n FROM m GROUP BY ALL),
+d AS (SELECT coalesce(l.request_id, c.request_id) AS request_id, CASE WHEN l.request_id IS NULL THEN c.year ELSE l.year END AS year,
+             coalesce(l.n, 0) AS logged, coalesce(c.n, 0) AS now_n, coalesce(c.then_n, 0) AS then_n
+      FROM l FULL JOIN c ON l.request_id = c.request_id AND l.year IS NOT DISTINCT FROM c.year)
+SELECT d.request_id, d.year, CAST(logged AS BIGINT) AS logged_count, CAST(now_n AS BIGINT) AS recomputed_count,
+       CAST(CASE WHEN f.first <= a.responded_at THEN then_n END AS BIGINT) AS snapshot_count,
+       CASE WHEN f.first > a.responded_at THEN 'unknown' WHEN logged = then_n THEN 'stale' ELSE 'wrong' END AS verdict
+FROM d JOIN a USING (request_id), (SELECT min(live_from) AS first FROM snapshot_switches) f WHERE logged <> now_n
+"""
+
+NEW_MATCHES_SINCE_LAST_SEARCH_SQL = f"""
+WITH p AS ({PARSE_COUNT_REQUESTS_SQL}),
+s AS (SELECT client_id, mit_number, mit_title, mit_notation, mi_modification, max(received_at) AS last_asked FROM p GROUP BY ALL),
+r AS (SELECT DISTINCT * FROM registry_records)
+SELECT s.client_id, s.mit_number, s.mit_title, s.mit_notation, s.mi_modification, s.last_asked,
+       CAST(year(r.verified_on) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS new_records
+FROM s JOIN r ON r.loaded_at > s.last_asked AND (s.mit_number = '' OR s.mit_number = r.mit_number)
+             AND (s.mit_title = '' OR s.mit_title = r.mit_title) AND (s.mit_notation = '' OR s.mit_notation = r.mit_notation)
+             AND (s.mi_modification = '' OR s.mi_modification = r.mi_modification)
+GROUP BY ALL
+"""
+
 
 def _stats_requests(spark, tables_dir, out_dir=None, job="count_requests"):
     usable, unusable = requests.split_count_requests(read_input(spark, tables_dir, "api_requests"))
@@ -182,3 +220,18 @@ def suggestion_ranker(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_input(spark, tables_dir, "api_responses"))
     counts = catalog_value_counts(ingest_records(read_input(spark, tables_dir, "registry_records")))
     return learn.suggestion_ranker(follow, counts)
+
+
+def stale_or_wrong_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged answers that differ from today's counts: right for the snapshot then in use, or wrong."""
+    shared_dir(spark)
+    usable = requests.parse_count_requests(read_input(spark, tables_dir, "api_requests"))
+    return history.stale_or_wrong_counts(_records(spark, tables_dir), usable, read_input(spark, tables_dir, "api_responses"),
+                                         read_input(spark, tables_dir, "snapshot_switches"))
+
+
+def new_matches_since_last_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which earlier searches of each client have gained records since, per year."""
+    shared_dir(spark)
+    usable = requests.parse_count_requests(read_input(spark, tables_dir, "api_requests"))
+    return history.new_matches_since_last_search(_records(spark, tables_dir), usable)

@@ -50,10 +50,17 @@ SEARCH_FIELDS = StructType([
     StructField("criterion_enabled", BooleanType()),
 ])
 
+SNAPSHOT_SWITCHES = StructType([
+    StructField("switch_id", LongType()),
+    StructField("live_from", TimestampType()),
+    StructField("loaded_until", TimestampType()),
+])
+
 SCHEMAS = {
     "registry_records": REGISTRY_RECORDS,
     "input_events": INPUT_EVENTS,
     "api_requests": API_REQUESTS,
     "api_responses": API_RESPONSES,
     "search_fields": SEARCH_FIELDS,
+    "snapshot_switches": SNAPSHOT_SWITCHES,
 }

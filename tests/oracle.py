@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("registry_records", "input_events", "api_requests", "api_responses", "search_fields")
+TABLES = ("registry_records", "input_events", "api_requests", "api_responses", "search_fields", "snapshot_switches")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
