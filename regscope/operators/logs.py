@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsonbody import is_json_string, object_members
-from .requests import STATISTICS, answerable_lookups, distinct_requests, suggestion_values
+from .requests import LOOKUP, STATISTICS, answerable_lookups, distinct_requests, suggestion_values
 from .answers import latest_ok_responses
 
 
@@ -42,35 +42,38 @@ def response_time_quantiles(api_requests: DataFrame, api_responses: DataFrame, a
                                             for i, n in enumerate(("p50_ms", "p90_ms", "p99_ms"))]))
 
 
+def next_statistics(api_requests: DataFrame, window_seconds: int) -> DataFrame:
+    """(request_id, s_id): the client's first /statistics request after each lookup, if it comes within the window.
+
+    Requests are sorted by client and hour, and one row per client and hour links the hours.
+    """
+    at = F.unix_micros("received_at")
+    line = distinct_requests(api_requests).select("request_id", "client_id", "endpoint", at.alias("at"), F.floor(at / 3.6e9).alias("hour"))
+    search = F.when(F.col("endpoint") == STATISTICS, F.struct("at", "request_id"))
+    later = Window.partitionBy("client_id", "hour").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    hours = Window.partitionBy("client_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    links = line.groupBy("client_id", "hour").agg(F.min(search).alias("first")).select("client_id", "hour", F.min("first").over(hours).alias("after"))
+    found = (line.withColumn("next", F.min(search).over(later)).where(F.col("endpoint") == LOOKUP).join(links, ["client_id", "hour"])
+             .select("request_id", "at", F.coalesce("next", "after").alias("next")))
+    return found.where(F.col("next.at") - F.col("at") <= window_seconds * 1_000_000).select("request_id", F.col("next.request_id").alias("s_id"))
+
+
 def lookup_followups(api_requests: DataFrame, api_responses: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Answered lookups with their suggested values and the value the user then picked.
 
     Lookups are the answerable /imreciseSearch requests with a status-200
     response (the latest; ties: greatest body). The follow-up is the client's
     first /statistics request received after the lookup and within the
-    window (ties: smallest request_id), found with an equi-join on (client,
-    time bucket of the window's size) over the lookup's bucket and the next
-    one. ``picked`` is that request's member for the lookup's field when it
-    is a string equal to one suggested value, else NULL.
+    window (ties: smallest request_id). ``picked`` is that request's member for
+    the lookup's field when it is a string equal to one suggested value, else NULL.
     """
     lookups, _ = answerable_lookups(api_requests)
     latest = latest_ok_responses(api_responses)
     lk = lookups.join(latest.select("request_id", "body"), "request_id").select(
         "request_id", "client_id", "received_at", "field", "query",
         suggestion_values(F.col("body")).alias("suggested"))
-
-    width = window_seconds * 1_000_000
-    stats = distinct_requests(api_requests, STATISTICS).select(
-        F.col("request_id").alias("s_id"), "client_id", F.col("received_at").alias("s_at"),
-        object_members(F.col("body")).alias("_m"))
-    stats = stats.withColumn("_bucket", F.floor(F.unix_micros("s_at") / width))
-    probe = lk.select("request_id", "client_id", "received_at").withColumn(
-        "_b0", F.floor(F.unix_micros("received_at") / width)).select(
-        "*", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)).alias("_bucket"))
-    pairs = probe.join(stats, ["client_id", "_bucket"]).where(
-        (F.col("s_at") > F.col("received_at"))
-        & (F.unix_micros("s_at") - F.unix_micros("received_at") <= width))
-    follow = pairs.groupBy("request_id").agg(F.min_by("_m", F.struct("s_at", "s_id")).alias("_f"))
+    stats = distinct_requests(api_requests, STATISTICS).select(F.col("request_id").alias("s_id"), object_members(F.col("body")).alias("_f"))
+    follow = next_statistics(api_requests, window_seconds).join(stats, "s_id").select("request_id", "_f")
     out = lk.join(follow, "request_id", "left")
     member = F.try_element_at(F.col("_f"), F.col("field"))
     hit = is_json_string(member) & F.array_contains(F.col("suggested"), member.cast("string"))

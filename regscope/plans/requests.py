@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import answers, history, learn, logs, requests
+from ..operators import answers, history, learn, logs, requests, sessions
 from ..operators.records import ingest_records
 from ..operators.catalog import catalog_value_counts, value_catalog
 from ..operators.suggest import contains_matches
@@ -235,3 +235,8 @@ def new_matches_since_last_search(spark: SparkSession, tables_dir: str) -> DataF
     shared_dir(spark)
     usable = requests.parse_count_requests(read_input(spark, tables_dir, "api_requests"))
     return history.new_matches_since_last_search(_records(spark, tables_dir), usable)
+
+
+def lookup_to_count_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often typing ends in a search, per client session."""
+    return sessions.lookup_to_count_funnel(*[read_input(spark, tables_dir, t) for t in ("input_events", "api_requests", "api_responses")])
