@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.criteria import mask_expr
 from ..functions.jsonbody import is_json_string, object_members
 from .requests import LOOKUP, STATISTICS, answerable_lookups, distinct_requests, suggestion_values
 from .answers import latest_ok_responses
@@ -42,6 +43,31 @@ def response_time_quantiles(api_requests: DataFrame, api_responses: DataFrame, a
                                             for i, n in enumerate(("p50_ms", "p90_ms", "p99_ms"))]))
 
 
+def daily_latency(count_requests: DataFrame, api_responses: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """(day, mask, samples, total_us, max_us, sketch): response times of one UTC day per combination of filled criteria.
+
+    The sketches of several days can be merged, so a report over any period
+    needs no pass over the logs.
+    """
+    asked = count_requests.select("request_id", F.unix_micros("received_at").alias("asked"), mask_expr().alias("mask"))
+    us = F.unix_micros("responded_at") - F.col("asked")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("responded_at") / 86.4e9).cast("int"))
+    return (api_responses.select("request_id", "responded_at").join(asked, "request_id")
+            .groupBy(day.alias("day"), "mask").agg(
+                F.count(F.lit(1)).alias("samples"), F.sum(us).alias("total_us"), F.max(us).alias("max_us"),
+                F.kll_sketch_agg_double(us / 1000.0, accuracy).alias("sketch")))
+
+
+def latency_by_mask(daily: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per mask, over the given days: samples, exact mean and maximum, and approximate p50 and p95, in milliseconds."""
+    merged = daily.groupBy("mask").agg(
+        F.sum("samples").alias("samples"), F.sum("total_us").alias("total_us"), F.max("max_us").alias("max_us"),
+        F.kll_merge_agg_double("sketch", accuracy).alias("sketch"))
+    quantile = lambda p: F.kll_sketch_get_quantile_double("sketch", F.lit(p))
+    return merged.select("mask", "samples", (F.col("total_us") / F.col("samples") / 1000.0).alias("mean_ms"), (F.col("max_us") / 1000.0).alias("max_ms"),
+                         quantile(0.5).alias("p50_ms"), quantile(0.95).alias("p95_ms"))
+
+
 def next_statistics(api_requests: DataFrame, window_seconds: int) -> DataFrame:
     """(request_id, s_id): the client's first /statistics request after each lookup, if it comes within the window.
 
@@ -72,8 +98,8 @@ def lookup_followups(api_requests: DataFrame, api_responses: DataFrame, window_s
     lk = lookups.join(latest.select("request_id", "body"), "request_id").select(
         "request_id", "client_id", "received_at", "field", "query",
         suggestion_values(F.col("body")).alias("suggested"))
-    stats = distinct_requests(api_requests, STATISTICS).select(F.col("request_id").alias("s_id"), object_members(F.col("body")).alias("_f"))
-    follow = next_statistics(api_requests, window_seconds).join(stats, "s_id").select("request_id", "_f")
+    stats = distinct_requests(api_requests, STATISTICS).select(F.col("request_id").alias("s_id"), F.col("body").alias("s_body"))
+    follow = next_statistics(api_requests, window_seconds).join(stats, "s_id").select("request_id", object_members(F.col("s_body")).alias("_f"))
     out = lk.join(follow, "request_id", "left")
     member = F.try_element_at(F.col("_f"), F.col("field"))
     hit = is_json_string(member) & F.array_contains(F.col("suggested"), member.cast("string"))

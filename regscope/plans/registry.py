@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.criteria import normalize_criteria
-from ..operators import clusters, history, learn, profile, records
+from ..operators import clusters, history, learn, profile, records, spellings
 from ..session import run_dir, shared_dir
 from ..sources import tables
 from ..sources.tables import publish, read_input
@@ -117,6 +117,23 @@ s AS (SELECT *, sum(loaded) OVER (PARTITION BY year ORDER BY load_month) AS so_f
 SELECT year, load_month, CAST(loaded AS BIGINT) AS loaded, CAST(so_far AS BIGINT) AS loaded_so_far, CAST(so_far AS DOUBLE) / total AS share FROM s
 """
 
+_NORM_SQL = r"""trim(regexp_replace(replace(lower(value), 'ё', 'е'), '[\s\v\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g'))"""
+
+STANDARDIZE_RECORD_SPELLINGS_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+v AS (SELECT record_id, 'mit_number' AS field, mit_number AS value FROM r UNION ALL SELECT record_id, 'mit_title', mit_title FROM r
+      UNION ALL SELECT record_id, 'mit_notation', mit_notation FROM r UNION ALL SELECT record_id, 'mi_modification', mi_modification FROM r),
+n AS (SELECT field, value, {_NORM_SQL} AS norm, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+s AS (SELECT field, value, CASE WHEN norm = '' THEN value ELSE first_value(value) OVER (
+        PARTITION BY field, norm ORDER BY n DESC, value COLLATE C) END AS standard FROM n),
+o AS (SELECT record_id, v.field, v.value, s.standard FROM v LEFT JOIN s ON v.field = s.field AND v.value = s.value),
+p AS (SELECT record_id, max(standard) FILTER (WHERE field = 'mit_number') AS mit_number, max(standard) FILTER (WHERE field = 'mit_title') AS mit_title,
+             max(standard) FILTER (WHERE field = 'mit_notation') AS mit_notation,
+             max(standard) FILTER (WHERE field = 'mi_modification') AS mi_modification,
+             CAST(count(*) FILTER (WHERE value <> standard) AS INTEGER) AS changed FROM o GROUP BY record_id)
+SELECT record_id, p.mit_number, p.mit_title, p.mit_notation, p.mi_modification, r.year, p.changed FROM p JOIN r USING (record_id)
+"""
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.ingest_records(read_input(spark, tables_dir, "registry_records"))
@@ -224,3 +241,10 @@ def read_records(spark: SparkSession, tables_dir: str, table: str, columns: Mapp
 def year_completeness_by_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How complete each verification year's count was after each month of loading."""
     return history.year_completeness_by_load_month(_records(spark, tables_dir))
+
+
+def standardize_record_spellings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The registry with one spelling per attribute value; what was replaced is written as a table."""
+    out = out_dir or run_dir(spark, "standardize_record_spellings")
+    rows = _records(spark, tables_dir)
+    return spellings.standardize_records(rows, publish(spellings.standard_spellings(rows), f"{out}/spellings"))

@@ -240,3 +240,10 @@ def new_matches_since_last_search(spark: SparkSession, tables_dir: str) -> DataF
 def lookup_to_count_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often typing ends in a search, per client session."""
     return sessions.lookup_to_count_funnel(*[read_input(spark, tables_dir, t) for t in ("input_events", "api_requests", "api_responses")])
+
+
+def statistics_latency_by_mask(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Response time of /statistics per combination of filled criteria, merged from one written row per day and combination."""
+    out = out_dir or run_dir(spark, "statistics_latency_by_mask")
+    usable = requests.parse_count_requests(read_input(spark, tables_dir, "api_requests"))
+    return logs.latency_by_mask(publish(logs.daily_latency(usable, read_input(spark, tables_dir, "api_responses")), f"{out}/daily"))

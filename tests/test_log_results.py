@@ -1,11 +1,16 @@
 """Results that combine several logs, on small hand-made rows. All bodies are invented for the tests."""
 
 import json
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 from regscope.operators import catalog as cat
 from regscope.operators import logs, lookups
 from regscope.plans import suggestions
 
+from regscope.operators.requests import parse_count_requests
+from regscope.sources.tables import read_input
+
 from .fixtures import records_df, requests_df, responses_df
 
 
@@ -52,3 +57,25 @@ def test_counts_for_suggestions_keep_the_other_criteria(spark, scratch):
     # The field's own criterion is what the suggestion replaces.
     assert count({"mit_title": "Термометр"}) == {
         ("Манометр", 1, 2020, 2), ("Манометр", 1, 2021, 1), ("манометр цифровой", 2, 2021, 1)}
+
+
+def test_merged_days_keep_the_error_bound_of_latencies(spark, data_root):
+    asked = parse_count_requests(read_input(spark, f"{data_root}/sf0.1", "api_requests")).cache()
+    answered = read_input(spark, f"{data_root}/sf0.1", "api_responses")
+    times = defaultdict(list)
+    criteria = {r[0]: (r[2], sum(bit * (text != "") for bit, text in zip((1, 2, 4, 8), r[3:]))) for r in asked.collect()}
+    for r in answered.select("request_id", "responded_at").collect():
+        if r[0] in criteria:
+            start, mask = criteria[r[0]]
+            times[mask].append((r[1] - start).total_seconds() * 1000)
+    daily = logs.daily_latency(asked, answered)
+    assert daily.select("day").distinct().count() > 300
+    got = {r["mask"]: r for r in logs.latency_by_mask(daily).collect()}
+    assert set(got) == set(times)
+    for mask, sample in times.items():
+        sample.sort()
+        n, row = len(sample), got[mask]
+        assert row["samples"] == n and abs(row["mean_ms"] - sum(sample) / n) < 1e-6 and abs(row["max_ms"] - sample[-1]) < 1e-6
+        for p, value in ((0.5, row["p50_ms"]), (0.95, row["p95_ms"])):
+            assert sample[0] - 1e-6 <= value <= sample[-1] + 1e-6
+            assert bisect_right(sample, value + 1e-6) >= p * n - (1 + 0.01 * n) and bisect_left(sample, value - 1e-6) <= p * n + 1 + 0.01 * n
