@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from .catalog import value_catalog
 
 GRAM = 3
+#: Suggestions that the index of short texts holds for each.
+INDEX_LIMIT = 10
 
 
 def _lower(c: str) -> Column:
@@ -71,10 +73,26 @@ def contains_matches(catalog: DataFrame, lookups: DataFrame) -> DataFrame:
             .where(F.col("score") > 0).select("field", "query", "value", "score"))
 
 
-def batch_suggest(catalog: DataFrame, lookups: DataFrame, limit: int | None = 10) -> DataFrame:
-    """Top ``limit`` substring suggestions for every distinct (field, query)."""
-    ranked = _rank(contains_matches(catalog, lookups), ["field", "query"], limit)
-    return ranked.select("field", "query", "value", "score", "rank")
+def batch_suggest(catalog: DataFrame, lookups: DataFrame, limit: int | None = 10, index: DataFrame | None = None) -> DataFrame:
+    """Top ``limit`` substring suggestions for every distinct (field, query).
+
+    Texts that differ only by case are answered once. ``index``, as
+    ``short_query_index`` makes it, answers those of up to three characters by
+    their key; without it, or for more suggestions than it holds, they are ranked too.
+    """
+    asked = (lookups.select("field", "query").where(F.col("query").isNotNull() & (F.col("query") != "")).distinct()
+             .withColumn("text", _lower("query")))
+    texts = asked.select("field", "text").distinct()
+    if index is not None and limit is not None and limit <= INDEX_LIMIT:
+        short = F.length("text") <= GRAM
+        known = index.where(F.col("rank") <= limit).withColumnRenamed("query", "text").join(texts.where(short), ["field", "text"])
+        texts = texts.where(~short)
+    else:
+        known = None
+    matches = contains_matches(catalog, texts.withColumnRenamed("text", "query"))
+    ranked = _rank(matches, ["field", "query"], limit).withColumnRenamed("query", "text")
+    ranked = ranked if known is None else ranked.unionByName(known)
+    return asked.join(ranked, ["field", "text"]).select("field", "query", "value", "score", "rank")
 
 
 def _segments(m: Column, parts: int) -> list[tuple[Column, Column]]:
@@ -177,7 +195,7 @@ def nest_suggestions(lookups: DataFrame, suggestions: DataFrame) -> DataFrame:
     return grouped.select("field", "query", body.alias("body"))
 
 
-def short_query_index(catalog: DataFrame, limit: int | None = 10) -> DataFrame:
+def short_query_index(catalog: DataFrame, limit: int | None = INDEX_LIMIT) -> DataFrame:
     """Substring suggestions for every 1- to 3-character text found in some lower(value)."""
     grams = catalog_grams(catalog).select("field", F.col("gram").alias("query"), "value",
                                           F.col("score").cast("int").alias("score"))

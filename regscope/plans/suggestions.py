@@ -15,8 +15,8 @@ from ..operators import suggest as sg
 from ..operators.records import ingest_records, yearly_count_cube
 from ..operators.requests import parse_lookup_requests
 from ..session import run_dir
-from ..sources.published import Build, publish_set
-from ..sources.tables import publish, read_input
+from ..sources.published import Build, latest_set, publish_set
+from ..sources.tables import has_table, publish, read_input, read_table
 
 VALUE_CATALOG_SQL = """
 SELECT DISTINCT field, value FROM (
@@ -118,10 +118,26 @@ def suggest_fuzzy(spark: SparkSession, tables_dir: str, field: str = "mit_title"
     return suggest(spark, tables_dir, field, query, mode="fuzzy")
 
 
-def batch_suggest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Top-10 substring suggestions of every logged lookup, written keyed by (field, query)."""
+def short_text_index(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The stored suggestions of short texts under ``out_dir``, built if there are none yet."""
+    path = f"{out_dir}/index"
+    if has_table(spark, path):
+        return read_table(spark, path)
+    return publish(sg.short_query_index(_catalog(spark, tables_dir)), path)
+
+
+def batch_suggest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, search_dir: str | None = None) -> DataFrame:
+    """Top-10 substring suggestions of every logged lookup, written keyed by (field, query).
+
+    ``search_dir`` is where ``publish_search_tables`` put its tables, if it ran:
+    short texts are then read from their index, and only longer ones are ranked.
+    """
     out = out_dir or run_dir(spark, "batch_suggest")
-    result = sg.batch_suggest(_catalog(spark, tables_dir), _lookups(spark, tables_dir))
+    if search_dir is None:
+        result = sg.batch_suggest(_catalog(spark, tables_dir), _lookups(spark, tables_dir))
+    else:
+        tables = latest_set(spark, f"{search_dir}/search")
+        result = sg.batch_suggest(tables["value_counts"].select("field", "value"), _lookups(spark, tables_dir), index=tables["short_text_suggestions"])
     return publish(result.repartition("field", "query").sortWithinPartitions("field", "query", "rank"),
                    f"{out}/suggestions")
 

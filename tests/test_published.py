@@ -4,7 +4,7 @@ import pytest
 
 from regscope.operators import records, serving, suggest
 from regscope.operators.catalog import value_catalog
-from regscope.plans.suggestions import SEARCH_TABLES, publish_search_tables
+from regscope.plans.suggestions import SEARCH_TABLES, batch_suggest, publish_search_tables
 from regscope.sources.published import Build, latest_set, publish_set
 
 from .fixtures import records_df
@@ -49,3 +49,9 @@ def test_published_tables_answer_like_the_registry(spark, scratch):
     for field, query in (("mit_title", "М"), ("mit_title", "ман"), ("mit_title", "метр"), ("mit_notation", "_"), ("mit_title", ""), ("mit_number", "zz")):
         served = serving.suggestions_from_index(tables["short_text_suggestions"], tables["value_counts"], field, query)
         assert served.collect() == suggest.suggest(value_catalog(raw), field, query).orderBy("rank").collect()
+
+
+def test_lookups_are_answered_alike_from_published_tables(spark, data_root, scratch):
+    publish_search_tables(spark, f"{data_root}/odd", scratch)
+    served = batch_suggest(spark, f"{data_root}/odd", search_dir=scratch)
+    assert sorted(map(tuple, served.collect())) == sorted(map(tuple, batch_suggest(spark, f"{data_root}/odd").collect()))
