@@ -10,7 +10,8 @@ labelled pages of ``page_layouts``, or on others that the caller gives.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -40,12 +41,20 @@ class Block:
 
 
 class BlockReader(HTMLParser):
-    """Splits a page into leaf blocks."""
+    """Splits a page into leaf blocks.
 
-    def __init__(self):
+    Open elements are counted by tag and feature as they open and close, so the
+    work for a block doesn't grow with their number. Only ``known`` features of ancestors are kept, if given.
+    """
+
+    def __init__(self, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
+        self.known = known
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...], bool]] = []
+        self.tags: Counter[str] = Counter()
+        self.inside: dict[str, int] = {}
+        self.labelled = 0
         self.silent: list[str] = []
         self.parts: list[str] = []
         self.links = self.in_link = 0
@@ -59,15 +68,35 @@ class BlockReader(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            ancestors = {f for _, features, _ in self.open for f in features}
             tag = self.open[-1][0] if self.open else "body"
-            features = (*sorted(ancestors), f"leaf {tag}", *text_features(text, self.links / len(text)))
-            self.blocks.append(Block(text, features, any(main for _, _, main in self.open)))
+            features = (*sorted(self.inside), f"leaf {tag}", *text_features(text, self.links / len(text)))
+            self.blocks.append(Block(text, features, self.labelled > 0))
         self.parts, self.links = [], 0
 
+    def open_element(self, tag: str, features: tuple[str, ...], main: bool) -> None:
+        if self.known is not None:
+            features = tuple(f for f in features if f in self.known)
+        self.open.append((tag, features, main))
+        self.tags[tag] += 1
+        self.labelled += main
+        for f in features:
+            self.inside[f] = self.inside.get(f, 0) + 1
+
+    def close_element(self) -> str:
+        tag, features, main = self.open.pop()
+        self.tags[tag] -= 1
+        self.labelled -= main
+        for f in features:
+            self.inside[f] -= 1
+            if not self.inside[f]:
+                del self.inside[f]
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
-            self.silent.append(tag)
+            # An end tag closes all since the first such element.
+            if tag not in self.silent:
+                self.silent.append(tag)
         elif tag == "br":
             self.parts.append("\n")
         elif tag == "a":
@@ -76,11 +105,11 @@ class BlockReader(HTMLParser):
             self.end_block()
             self.in_link = 0
             if self.open and self.open[-1][0] in ENDED_BY_NEXT and (tag in ENDED_BY_NEXT or self.open[-1][0] == "p"):
-                self.open.pop()
+                self.close_element()
             if tag not in VOID:
                 plain = tag in ("html", "body", "div")
                 words = name_words(attrs) if attrs else ()
-                self.open.append((tag, words if plain else (f"in {tag}", *words), (LABEL, None) in attrs))
+                self.open_element(tag, words if plain else (f"in {tag}", *words), (LABEL, None) in attrs)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,9 +124,9 @@ class BlockReader(HTMLParser):
             self.in_link = 0
         elif tag not in INLINE and tag not in VOID:
             self.end_block()
-            at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
-            if at is not None:
-                del self.open[at:]
+            if self.tags[tag]:
+                while self.close_element() != tag:
+                    pass
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -119,9 +148,9 @@ def text_features(text: str, links: float) -> tuple[str, ...]:
             *(("sign",) if re.search("[©®]|\\bcookies?\\b", text) else ()))
 
 
-def page_blocks(html: str | None) -> list[Block]:
+def page_blocks(html: str | None, known: Container[str] | None = None) -> list[Block]:
     """The leaf blocks of a page in order, white space folded and character references decoded."""
-    reader = BlockReader()
+    reader = BlockReader(known)
     reader.feed(html or "")
     reader.close()
     reader.end_block()
@@ -192,7 +221,7 @@ def default_field() -> ChainField:
 
 def page_text(html: str | None, model: ChainField) -> str:
     """Blocks of main text, joined by line feeds."""
-    blocks = page_blocks(html)
+    blocks = page_blocks(html, model.weights)
     return "\n".join(b.text for b, main in zip(blocks, model.decode(blocks)) if main)
 
 
