@@ -11,9 +11,8 @@ nodes, and two forms share a hub only if they are linked:
 * ``fold:v``  - v itself, and every form one deletion away from v when v is
   a form too (an insertion or deletion).
 
-Components of this bipartite graph, restricted to the forms, are the title
-clusters. They are found by min-label propagation, checkpointed each round
-to the session's checkpoint folder so the lineage stays short.
+Components of this graph, restricted to the forms, are the title clusters. A
+long chain of titles takes no more than a few rounds (see ``components``).
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_yo
+from .components import connected_components
 
 
 def _deletions(fold):
@@ -43,31 +43,14 @@ def title_link_edges(folds: DataFrame) -> DataFrame:
     return edges.join(shared, "hub", "left_semi")
 
 
-def propagate_min_labels(edges: DataFrame, labels: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(fold, label): the smallest initial label in each connected component."""
-    labels = labels.checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        hub_min = edges.join(labels, "fold").groupBy("hub").agg(F.min("label").alias("_h"))
-        reach = edges.join(hub_min, "hub").groupBy("fold").agg(F.min("_h").alias("_n"))
-        nxt = (labels.join(reach, "fold", "left")
-               .select("fold", F.least("label", F.coalesce("_n", "label")).alias("label"))
-               .checkpoint())
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "fold").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
-
-
 def fuzzy_title_clusters(raw: DataFrame) -> DataFrame:
     """(title, cluster, cluster_size): cluster is the smallest title of the component."""
     titles = (raw.select(F.col("mit_title").alias("title"))
               .where(F.col("title").isNotNull() & (F.col("title") != "")).distinct()
               .withColumn("fold", fold_yo(F.col("title"))))
-    folds = titles.groupBy("fold").agg(F.min("title").alias("label"))
-    labels = propagate_min_labels(title_link_edges(folds.select("fold")), folds)
-    clustered = titles.join(labels, "fold").select("title", F.col("label").alias("cluster"))
-    sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
-    return clustered.join(sizes, "cluster").select("title", "cluster", "cluster_size")
+    node = F.concat(F.lit("fold:"), F.col("fold")).alias("node")
+    links = connected_components(title_link_edges(titles.select("fold").distinct()).select(node, "hub"))
+    grouped = titles.withColumn("node", node).join(links, "node", "left").select(
+        "title", F.coalesce("component", "node").alias("component"))
+    clusters = grouped.groupBy("component").agg(F.min("title").alias("cluster"), F.count(F.lit(1)).cast("int").alias("cluster_size"))
+    return grouped.join(clusters, "component").select("title", "cluster", "cluster_size")

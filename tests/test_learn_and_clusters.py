@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from regscope.operators import clusters, learn
+from regscope.operators import clusters, components, learn
 from regscope.operators.catalog import value_catalog
 from regscope.operators.records import ingest_records
 from regscope.plans import registry, requests
@@ -24,6 +24,18 @@ def test_title_clusters_chain_and_fold(spark):
     assert got["zzzz"] == ("zzzz", 1) and len(got) == 10
 
 
+def test_a_long_chain_of_titles_is_one_cluster(spark):
+    titles = ["а" * n for n in range(1, 151)]
+    got = {(r["cluster"], r["cluster_size"]) for r in clusters.fuzzy_title_clusters(titles_df(spark, titles)).collect()}
+    assert got == {("а", 150)}
+
+
+def test_components_of_a_chain_settle_in_few_rounds(spark):
+    path = [(f"n{k * 7919 % 1000:03}", f"n{(k + 1) * 7919 % 1000:03}") for k in range(999)]
+    found = components.connected_components(spark.createDataFrame(path, "a string, b string"), max_rounds=20)
+    assert found.count() == 999 and found.select("component").distinct().collect()[0][0] == "n000"
+
+
 def test_forecast_of_a_straight_line(spark):
     import datetime as dt
     rows, rid = [], 0
