@@ -30,3 +30,12 @@ def is_blank_only(text: Column) -> Column:
 def is_padded(text: Column) -> Column:
     """Has a non-white-space character and starts or ends with white space."""
     return text.rlike(r"\P{IsWhite_Space}") & text.rlike(f"^{_WS}|{_WS}$")
+
+
+def has_text(text: Column) -> Column:
+    """Has a character other than white space; NULL for NULL."""
+    return text.rlike(r"\P{IsWhite_Space}")
+
+
+def without_spaces_and_dashes(text: Column) -> Column:
+    return F.regexp_replace(text, rf"[{_WS}-]+", "")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import ATTRIBUTES
 from ..functions.criteria import mask_expr
 from ..functions.jsonbody import is_json_string, object_members
-from .requests import LOOKUP, STATISTICS, answerable_lookups, distinct_requests, suggestion_values
+from .requests import (LOOKUP, STATISTICS, answerable_lookups, count_elements, criteria_columns, distinct_requests,
+                       suggestion_values)
 from .answers import latest_ok_responses
 
 
@@ -84,20 +86,21 @@ def next_statistics(api_requests: DataFrame, window_seconds: int) -> DataFrame:
     return found.where(F.col("next.at") - F.col("at") <= window_seconds * 1_000_000).select("request_id", F.col("next.request_id").alias("s_id"))
 
 
+def answered_lookups(api_requests: DataFrame, api_responses: DataFrame) -> DataFrame:
+    """Answerable /imreciseSearch requests with the values that their latest status-200 response suggests (ties: greatest body)."""
+    lookups, _ = answerable_lookups(api_requests)
+    return lookups.join(latest_ok_responses(api_responses).select("request_id", "body"), "request_id").select(
+        "request_id", "client_id", "received_at", "field", "query", suggestion_values(F.col("body")).alias("suggested"))
+
+
 def lookup_followups(api_requests: DataFrame, api_responses: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Answered lookups with their suggested values and the value the user then picked.
 
-    Lookups are the answerable /imreciseSearch requests with a status-200
-    response (the latest; ties: greatest body). The follow-up is the client's
-    first /statistics request received after the lookup and within the
+    The follow-up is the client's first /statistics request received after the lookup and within the
     window (ties: smallest request_id). ``picked`` is that request's member for
     the lookup's field when it is a string equal to one suggested value, else NULL.
     """
-    lookups, _ = answerable_lookups(api_requests)
-    latest = latest_ok_responses(api_responses)
-    lk = lookups.join(latest.select("request_id", "body"), "request_id").select(
-        "request_id", "client_id", "received_at", "field", "query",
-        suggestion_values(F.col("body")).alias("suggested"))
+    lk = answered_lookups(api_requests, api_responses)
     stats = distinct_requests(api_requests, STATISTICS).select(F.col("request_id").alias("s_id"), F.col("body").alias("s_body"))
     follow = next_statistics(api_requests, window_seconds).join(stats, "s_id").select("request_id", object_members(F.col("s_body")).alias("_f"))
     out = lk.join(follow, "request_id", "left")
@@ -114,3 +117,40 @@ def suggestion_pick_rate(api_requests: DataFrame, api_responses: DataFrame,
     return follow.groupBy("field").agg(
         F.count(F.lit(1)).alias("lookups"), F.count("picked").alias("picked")).select(
         "field", "lookups", "picked", (F.col("picked") / F.col("lookups")).cast("double").alias("pick_rate"))
+
+
+def suggestion_match_kinds(api_requests: DataFrame, api_responses: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
+    """How the suggested values relate to the typed text, per field, and how many of them the catalog holds.
+
+    Case is ignored. A value that starts with the text is a 'prefix' match, one
+    that has it elsewhere 'contains' it, and one within ``max_distance`` edits is 'fuzzy'.
+    """
+    text, value = F.col("text"), F.lower("value")
+    kind = (F.when(value.startswith(text), "prefix").when(F.contains(value, text), "contains")
+            .when(F.levenshtein(value, text, max_distance) >= 0, "fuzzy").otherwise("other"))
+    suggested = (answered_lookups(api_requests, api_responses).select("field", F.lower("query").alias("text"), F.explode("suggested").alias("value"))
+                 .where(F.col("value").isNotNull()).groupBy("field", "text", "value").agg(F.count(F.lit(1)).alias("n")))
+    values = suggested.groupBy("field", kind.alias("kind"), "value").agg(F.sum("n").alias("n"))
+    known = catalog.select("field", "value", F.lit(True).alias("known"))
+    return values.join(known, ["field", "value"], "left").groupBy("field", "kind").agg(
+        F.sum("n").alias("suggestions"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("in_catalog"))
+
+
+def search_log(api_requests: DataFrame, api_responses: DataFrame) -> DataFrame:
+    """One row per request with its criteria, its latest response and the number of rows in it.
+
+    Criteria are NULL when the body isn't a JSON object; status, time and rows
+    are NULL when there was no response.
+    """
+    asked = distinct_requests(api_requests).withColumn("_m", object_members(F.col("body")))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86.4e9).cast("int"))
+    asked = asked.select("request_id", "client_id", "received_at", day.alias("day"), "endpoint", F.col("_m").isNotNull().alias("usable"),
+                         *[F.when(F.col("_m").isNotNull(), c).alias(a) for a, c in zip(ATTRIBUTES, criteria_columns("_m"))])
+    answers = api_responses.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.max(F.struct("responded_at", "body", "status")).alias("_r")).select(
+        "request_id", "answers", "_r.responded_at", "_r.body", "_r.status")
+    size = lambda rows: F.coalesce(F.when(rows.isNotNull(), F.size(rows)), F.lit(0))
+    rows = F.when(F.col("endpoint") == STATISTICS, size(count_elements(F.col("body")))).otherwise(size(suggestion_values(F.col("body"))))
+    return asked.join(answers, "request_id", "left").select(
+        *asked.columns, F.coalesce("answers", F.lit(0)).alias("answers"), "status", _ms_between("responded_at", "received_at").alias("response_ms"),
+        F.when(F.col("answers").isNotNull(), rows).cast("long").alias("result_rows"))

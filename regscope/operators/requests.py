@@ -30,6 +30,11 @@ def _with_members(requests: DataFrame) -> DataFrame:
     return requests.withColumn("_m", object_members(F.col("body")))
 
 
+def criteria_columns(members: str) -> list:
+    """The four criteria of a parsed body: text as decoded, other values as JSON text, '' where missing or null."""
+    return [F.coalesce(as_text(F.try_element_at(members, F.lit(a))), F.lit("")).alias(a) for a in ATTRIBUTES]
+
+
 def split_count_requests(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable, unusable) /statistics requests.
 
@@ -39,8 +44,7 @@ def split_count_requests(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]
     request_id, client_id, received_at and the body.
     """
     reqs = _with_members(distinct_requests(api_requests, STATISTICS))
-    criteria = [F.coalesce(as_text(F.try_element_at("_m", F.lit(a))), F.lit("")).alias(a) for a in ATTRIBUTES]
-    usable = reqs.where(F.col("_m").isNotNull()).select("request_id", "client_id", "received_at", *criteria)
+    usable = reqs.where(F.col("_m").isNotNull()).select("request_id", "client_id", "received_at", *criteria_columns("_m"))
     unusable = reqs.where(F.col("_m").isNull()).select("request_id", "client_id", "received_at", "body")
     return usable, unusable
 
@@ -97,21 +101,21 @@ def malformed_request_bodies(api_requests: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def count_elements(body):
+    """The elements of an array body that are objects with a whole ``count``, else NULL."""
+    v = parsed(body)
+    elements = F.when(variant_type(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
+    return F.filter(elements, lambda e: variant_type(e).startswith("OBJECT")
+                    & as_integer(F.try_variant_get(e, "$.count", "variant")).isNotNull())
+
+
 def parse_count_responses(api_responses: DataFrame) -> DataFrame:
     """(request_id, responded_at, year, count) per object element of an array body."""
-    v = parsed(F.col("body"))
-    arrays = api_responses.select("request_id", "responded_at",
-                                  F.when(variant_type(v).startswith("ARRAY"),
-                                         F.try_variant_get(v, "$", "array<variant>")).alias("_a"))
-    elems = arrays.select("request_id", "responded_at", F.explode("_a").alias("_e"))
-    objs = elems.where(variant_type(F.col("_e")).startswith("OBJECT"))
-    out = objs.select("request_id", "responded_at",
-                      as_integer(F.try_variant_get("_e", "$.year", "variant")).alias("_year"),
-                      as_integer(F.try_variant_get("_e", "$.count", "variant")).alias("count"))
-    return (out.where(F.col("count").isNotNull())
-            .select("request_id", "responded_at",
-                    F.when(F.col("_year").between(-2147483648, 2147483647), F.col("_year").cast("int"))
-                    .alias("year"), "count"))
+    elems = api_responses.select("request_id", "responded_at", F.explode(count_elements(F.col("body"))).alias("_e"))
+    year = as_integer(F.try_variant_get("_e", "$.year", "variant"))
+    return elems.select("request_id", "responded_at",
+                        F.when(year.between(-2147483648, 2147483647), year.cast("int")).alias("year"),
+                        as_integer(F.try_variant_get("_e", "$.count", "variant")).alias("count"))
 
 
 def suggestion_values(body):

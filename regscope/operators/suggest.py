@@ -202,6 +202,24 @@ def short_query_index(catalog: DataFrame, limit: int | None = INDEX_LIMIT) -> Da
     return _rank(grams, ["field", "query"], limit).select("field", "query", "value", "score", "rank")
 
 
+def keystrokes_to_suggestion(catalog: DataFrame, searches: DataFrame, limit: int = INDEX_LIMIT) -> DataFrame:
+    """How many characters of each value must be typed until the list of ``limit`` suggestions has it, and how often it is searched for.
+
+    ``searches`` has a row (field, value) per search. A value always starts with
+    what was typed of it, and such values come first in the list. Only they have
+    to be ranked, therefore, and by value alone.
+    """
+    lv = _lower("value")
+    typed = catalog.select("field", "value", F.explode(F.sequence(F.lit(1), F.length(lv))).alias("typed")).withColumn(
+        "text", F.substring(lv, F.lit(1), F.col("typed")))
+    alike = Window.partitionBy("field", "text").orderBy("value")
+    offered = (typed.withColumn("rank", F.row_number().over(alike)).where(F.col("rank") <= limit)
+               .groupBy("field", "value").agg(F.min("typed").alias("keystrokes")))
+    asked = searches.groupBy("field", "value").agg(F.count(F.lit(1)).alias("searches"))
+    return (catalog.join(offered, ["field", "value"], "left").join(asked, ["field", "value"], "left")
+            .select("field", "value", "keystrokes", F.coalesce("searches", F.lit(0)).alias("searches")))
+
+
 __all__ = ["value_catalog", "catalog_grams", "contains_matches", "batch_suggest", "fuzzy_matches",
            "batch_suggest_fuzzy", "suggest", "suggest_with_fuzzy_fallback", "nest_suggestions",
-           "short_query_index"]
+           "short_query_index", "keystrokes_to_suggestion"]

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.criteria import normalize_criteria
-from ..operators import clusters, history, learn, profile, records, spellings
+from ..operators import clusters, directory, history, learn, profile, records, spellings
 from ..session import run_dir, shared_dir
 from ..sources import tables
 from ..sources.tables import publish, read_input
@@ -117,7 +117,10 @@ s AS (SELECT *, sum(loaded) OVER (PARTITION BY year ORDER BY load_month) AS so_f
 SELECT year, load_month, CAST(loaded AS BIGINT) AS loaded, CAST(so_far AS BIGINT) AS loaded_so_far, CAST(so_far AS DOUBLE) / total AS share FROM s
 """
 
-_NORM_SQL = r"""trim(regexp_replace(replace(lower(value), 'ё', 'е'), '[\s\v\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g'))"""
+# White-space characters, inside a character class.
+_SPACES = r"\s\v\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+_NORM_SQL = f"trim(regexp_replace(replace(lower(value), 'ё', 'е'), '[{_SPACES}]+', ' ', 'g'))"
 
 STANDARDIZE_RECORD_SPELLINGS_SQL = f"""
 WITH r AS ({RECORDS_SQL}),
@@ -134,6 +137,46 @@ p AS (SELECT record_id, max(standard) FILTER (WHERE field = 'mit_number') AS mit
 SELECT record_id, p.mit_number, p.mit_title, p.mit_notation, p.mi_modification, r.year, p.changed FROM p JOIN r USING (record_id)
 """
 
+# Of each type, every attribute's values with their counts.
+TYPE_DIRECTORY_SQL = f"""
+WITH r AS (SELECT regexp_replace(mit_number, '[{_SPACES}-]+', '', 'g') AS type, * FROM ({RECORDS_SQL}) r),
+v AS (SELECT type, 'mit_number' AS field, mit_number AS value FROM r UNION ALL SELECT type, 'mit_title', mit_title FROM r
+      UNION ALL SELECT type, 'mit_notation', mit_notation FROM r UNION ALL SELECT type, 'mi_modification', mi_modification FROM r),
+n AS (SELECT type, field, value, count(*) AS n FROM v WHERE regexp_matches(value, '[^{_SPACES}]') GROUP BY ALL),
+t AS (SELECT type, field, list(value ORDER BY n DESC, value COLLATE C)[1] AS usual, list(value ORDER BY value COLLATE C) AS found FROM n GROUP BY ALL)
+SELECT max(usual) FILTER (WHERE field = 'mit_number') AS mit_number, max(usual) FILTER (WHERE field = 'mit_title') AS mit_title,
+       max(usual) FILTER (WHERE field = 'mit_notation') AS mit_notation, coalesce(max(found) FILTER (WHERE field = 'mi_modification'), []) AS modifications,
+       CAST((SELECT count(*) FROM r WHERE r.type = t.type) AS BIGINT) AS records,
+       (SELECT min(year) FROM r WHERE r.type = t.type) AS first_year, (SELECT max(year) FROM r WHERE r.type = t.type) AS last_year
+FROM t WHERE type <> '' GROUP BY type
+"""
+
+FILL_MISSING_ATTRIBUTES_SQL = f"""
+WITH r AS (SELECT *, NOT coalesce(regexp_matches(mit_number, '[^{_SPACES}]'), false) AS a, NOT coalesce(regexp_matches(mit_title, '[^{_SPACES}]'), false) AS b,
+                  NOT coalesce(regexp_matches(mit_notation, '[^{_SPACES}]'), false) AS c FROM ({RECORDS_SQL}) r),
+n AS (SELECT mit_number, mit_title, mit_notation, count(*) AS n FROM r WHERE NOT (a OR b OR c) GROUP BY ALL),
+x AS (SELECT mit_title, mit_notation, list(mit_number ORDER BY n DESC, mit_number COLLATE C)[1] AS v FROM n GROUP BY ALL),
+y AS (SELECT mit_number, mit_notation, list(mit_title ORDER BY n DESC, mit_title COLLATE C)[1] AS v FROM n GROUP BY ALL),
+z AS (SELECT mit_number, mit_title, list(mit_notation ORDER BY n DESC, mit_notation COLLATE C)[1] AS v FROM n GROUP BY ALL)
+SELECT record_id, coalesce(x.v, r.mit_number) AS mit_number, coalesce(y.v, r.mit_title) AS mit_title, coalesce(z.v, r.mit_notation) AS mit_notation,
+       mi_modification, year, CASE WHEN x.v IS NOT NULL THEN 'mit_number' WHEN y.v IS NOT NULL THEN 'mit_title' WHEN z.v IS NOT NULL THEN 'mit_notation' END AS filled
+FROM r LEFT JOIN x ON a AND NOT b AND NOT c AND r.mit_title = x.mit_title AND r.mit_notation = x.mit_notation
+       LEFT JOIN y ON b AND NOT a AND NOT c AND r.mit_number = y.mit_number AND r.mit_notation = y.mit_notation
+       LEFT JOIN z ON c AND NOT a AND NOT b AND r.mit_number = z.mit_number AND r.mit_title = z.mit_title
+"""
+
+# Growth from each age to the next, counted anew from the records for every year and age.
+LATE_ADJUSTED_YEAR_COUNTS_SQL = f"""
+WITH r AS (SELECT year, 12 * year(loaded_at AT TIME ZONE 'UTC') + month(loaded_at AT TIME ZONE 'UTC') - 1 - 12 * year AS age
+           FROM ({RECORDS_SQL}) r WHERE year IS NOT NULL),
+y AS (SELECT year, count(*) AS count, (SELECT max(age + 12 * year) FROM r) - 12 * year AS last FROM r GROUP BY year),
+k AS (SELECT y.year, last, k FROM y, range(-2000, 2000) t(k) WHERE k < last AND k >= (SELECT min(last) FROM y)),
+c AS (SELECT k.year, k, count(*) FILTER (WHERE age <= k) AS now, count(*) FILTER (WHERE age <= k + 1) AS next FROM k JOIN r USING (year) GROUP BY ALL),
+g AS (SELECT k, CASE WHEN sum(now) > 0 THEN sum(next) / sum(now) ELSE 1 END AS g FROM c GROUP BY k),
+e AS (SELECT year, count, count * coalesce((SELECT product(g) FROM g WHERE k >= last), 1) AS expected FROM y)
+SELECT year, CAST(count AS BIGINT) AS count, CAST(expected AS DOUBLE) AS expected_count, CAST(count / expected AS DOUBLE) AS completeness FROM e
+"""
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.ingest_records(read_input(spark, tables_dir, "registry_records"))
@@ -248,3 +291,19 @@ def standardize_record_spellings(spark: SparkSession, tables_dir: str, out_dir:
     out = out_dir or run_dir(spark, "standardize_record_spellings")
     rows = _records(spark, tables_dir)
     return spellings.standardize_records(rows, publish(spellings.standard_spellings(rows), f"{out}/spellings"))
+
+
+def late_adjusted_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per verification year with the number to expect after late deliveries, so that recent years compare with older ones."""
+    return history.late_adjusted_year_counts(_records(spark, tables_dir))
+
+
+def type_directory(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The directory of registered types, written as a table."""
+    out = out_dir or run_dir(spark, "type_directory")
+    return publish(directory.type_directory(_records(spark, tables_dir)), f"{out}/types")
+
+
+def fill_missing_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry with missing numbers, titles and designations taken from records of the same type."""
+    return directory.fill_missing_attributes(_records(spark, tables_dir))

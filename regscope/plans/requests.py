@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import answers, history, learn, logs, requests, sessions
+from ..operators import answers, cache, history, learn, logs, requests, sessions
 from ..operators.records import ingest_records
 from ..operators.catalog import catalog_value_counts, value_catalog
 from ..operators.suggest import contains_matches
 from ..session import run_dir, shared_dir
-from ..sources.tables import publish, read_input
+from ..sources.tables import publish, read_input, replace_parts
 
 # Usable /statistics requests as DuckDB SQL (one row per request_id).
 PARSE_COUNT_REQUESTS_SQL = """
@@ -247,3 +247,22 @@ def statistics_latency_by_mask(spark: SparkSession, tables_dir: str, out_dir: st
     out = out_dir or run_dir(spark, "statistics_latency_by_mask")
     usable = requests.parse_count_requests(read_input(spark, tables_dir, "api_requests"))
     return logs.latency_by_mask(publish(logs.daily_latency(usable, read_input(spark, tables_dir, "api_responses")), f"{out}/daily"))
+
+
+def suggestion_match_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How logged suggestions relate to the typed text: what the server's imprecise search matches."""
+    return logs.suggestion_match_kinds(read_input(spark, tables_dir, "api_requests"), read_input(spark, tables_dir, "api_responses"),
+                                       value_catalog(read_input(spark, tables_dir, "registry_records")))
+
+
+def build_search_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests with their criteria and answers as one table by day; a rerun replaces the days that it covers."""
+    out = out_dir or run_dir(spark, "build_search_log")
+    log = logs.search_log(read_input(spark, tables_dir, "api_requests"), read_input(spark, tables_dir, "api_responses"))
+    return replace_parts(log, f"{out}/log", "day")
+
+
+def answer_cache_whatif(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many /statistics requests answer caches of several sizes would have served."""
+    usable = requests.parse_count_requests(read_input(spark, tables_dir, "api_requests"))
+    return cache.answer_cache_whatif(usable, read_input(spark, tables_dir, "snapshot_switches"))

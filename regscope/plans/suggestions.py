@@ -13,10 +13,11 @@ from ..functions.criteria import criteria_predicate, normalize_criteria
 from ..operators import catalog as cat
 from ..operators import suggest as sg
 from ..operators.records import ingest_records, yearly_count_cube
-from ..operators.requests import parse_lookup_requests
+from ..operators.requests import parse_count_requests, parse_lookup_requests
 from ..session import run_dir
 from ..sources.published import Build, latest_set, publish_set
 from ..sources.tables import has_table, publish, read_input, read_table
+from .requests import PARSE_COUNT_REQUESTS_SQL
 
 VALUE_CATALOG_SQL = """
 SELECT DISTINCT field, value FROM (
@@ -86,6 +87,20 @@ SELECT s.field, s.query, s.value, s.rank, v.year, CAST(count(*) AS BIGINT) AS co
 FROM s JOIN v ON s.field = v.field AND s.value = v.value GROUP BY ALL
 """
 
+# The whole suggestion list of every text that typing some value passes, as DuckDB SQL.
+KEYSTROKES_TO_SUGGESTION_SQL = f"""
+WITH c AS ({VALUE_CATALOG_SQL}), p AS ({PARSE_COUNT_REQUESTS_SQL}),
+t AS (SELECT field, value, k, lower(substr(value, 1, k)) AS q FROM c, range(1, 1200) r(k) WHERE k <= length(value)),
+l AS (SELECT q.field, q.q, c.value FROM (SELECT DISTINCT field, q FROM t) q JOIN c ON c.field = q.field AND contains(lower(c.value), q.q)
+      QUALIFY row_number() OVER (PARTITION BY q.field, q.q ORDER BY instr(lower(c.value), q.q), c.value COLLATE C) <= 10),
+o AS (SELECT field, value, min(k) AS k FROM t JOIN l USING (field, q, value) GROUP BY ALL),
+s AS (SELECT field, value, count(*) AS n FROM (
+        SELECT 'mit_number' AS field, mit_number AS value FROM p UNION ALL SELECT 'mit_title', mit_title FROM p
+        UNION ALL SELECT 'mit_notation', mit_notation FROM p UNION ALL SELECT 'mi_modification', mi_modification FROM p) GROUP BY ALL)
+SELECT field, value, CAST(k AS INTEGER) AS keystrokes, CAST(coalesce(n, 0) AS BIGINT) AS searches
+FROM c LEFT JOIN o USING (field, value) LEFT JOIN s USING (field, value)
+"""
+
 
 def _catalog(spark, tables_dir):
     return cat.value_catalog(read_input(spark, tables_dir, "registry_records"))
@@ -207,3 +222,9 @@ def publish_search_tables(spark: SparkSession, tables_dir: str, out_dir: str | N
     tables = publish_set(spark, f"{out}/search", {"records": records, **SEARCH_TABLES})
     counts = [tables[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name in ("records", *SEARCH_TABLES)]
     return reduce(DataFrame.union, counts)
+
+
+def keystrokes_to_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each catalog value must be typed until it is suggested, and how many requests searched for it."""
+    searches = cat.attribute_values(parse_count_requests(read_input(spark, tables_dir, "api_requests")))
+    return sg.keystrokes_to_suggestion(_catalog(spark, tables_dir), searches)

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, TimestampType
+from pyspark.sql.types import FractionalType, StructType, TimestampType
 
 from .. import ATTRIBUTES
 
@@ -110,6 +110,32 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return df.sparkSession.read.parquet(version)
 
 
+def replace_parts(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``df`` into the table at ``path``, which is divided by ``column``, and return the table.
+
+    Values of ``column`` that ``df`` has are replaced, all others stay. Nothing is
+    deleted: each write has a folder of its own, and readers take every part from
+    the newest finished one that has it.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    df.write.mode("errorifexists").partitionBy(column).parquet(f"{path.rstrip('/')}/write={stamp}-{uuid.uuid4().hex[:8]}")
+    return read_parts(df.sparkSession, path, df.schema)
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``replace_parts`` keeps at ``path``."""
+    fs, jpath = _fs(spark, path)
+    writes = [s.getPath() for s in fs.listStatus(jpath) if fs.exists(s.getPath().suffix("/_SUCCESS"))]
+    newest = {}
+    for write in sorted(writes, key=lambda w: w.getName()):
+        for part in fs.listStatus(write):
+            if part.isDirectory():
+                newest[part.getPath().getName()] = part.getPath().toString()
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", path).schema(schema).parquet(*newest.values()).select(*schema.names)
+
+
 def read_records(spark: SparkSession, path: str, columns: dict[str, str], date_col: str | None = None,
                  format: str = "parquet", schema=None) -> DataFrame:
     """Load a table of any layout as searchable records: the four attributes and ``year``.
