@@ -115,6 +115,18 @@ FROM s JOIN r ON r.loaded_at > s.last_asked AND (s.mit_number = '' OR s.mit_numb
 GROUP BY ALL
 """
 
+# Requests without an exact match, tried on every record as substrings.
+ZERO_RESULT_COUNT_REQUESTS_SQL = f"""
+WITH p AS ({PARSE_COUNT_REQUESTS_SQL}), r AS (SELECT DISTINCT * FROM registry_records),
+m AS (SELECT p.request_id, count(*) AS n, bool_or((p.mit_number IN ('', r.mit_number)) AND (p.mit_title IN ('', r.mit_title))
+             AND (p.mit_notation IN ('', r.mit_notation)) AND (p.mi_modification IN ('', r.mi_modification))) AS exact
+      FROM p JOIN r ON (p.mit_number = '' OR contains(lower(r.mit_number), lower(p.mit_number))) AND (p.mit_title = '' OR contains(lower(r.mit_title), lower(p.mit_title)))
+                   AND (p.mit_notation = '' OR contains(lower(r.mit_notation), lower(p.mit_notation)))
+                   AND (p.mi_modification = '' OR contains(lower(r.mi_modification), lower(p.mi_modification))) GROUP BY ALL)
+SELECT request_id, mit_number, mit_title, mit_notation, mi_modification, CAST(coalesce(n, 0) AS BIGINT) AS contains_count
+FROM p LEFT JOIN m USING (request_id) WHERE exact IS NOT TRUE
+"""
+
 
 def _stats_requests(spark, tables_dir, out_dir=None, job="count_requests"):
     usable, unusable = requests.split_count_requests(read_input(spark, tables_dir, "api_requests"))

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from regscope.operators import answers, requests as rq
@@ -160,3 +161,9 @@ def test_frequent_requests_and_catalog_counts_match_sql(spark, data_root):
         d = f"{data_root}/{folder}"
         assert diff(requests.frequent_count_requests(spark, d), d, requests.FREQUENT_COUNT_REQUESTS_SQL) is None
         assert diff(suggestions.catalog_value_counts(spark, d), d, suggestions.CATALOG_VALUE_COUNTS_SQL) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_zero_results_equal_plain_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert diff(requests.zero_result_count_requests(spark, d), d, requests.ZERO_RESULT_COUNT_REQUESTS_SQL) is None
