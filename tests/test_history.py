@@ -62,3 +62,28 @@ def test_answers_are_judged_by_the_snapshot_that_gave_them(spark):
                                      "switch_id long, live_from timestamp, loaded_until timestamp")
     got = {tuple(r) for r in history.stale_or_wrong_counts(ingest_records(records_df(spark)), asked, answered, switches).collect()}
     assert got == {(1, 2020, 1, 2, None, "unknown"), (2, 2020, 1, 2, 1, "stale"), (3, 2020, 3, 2, 2, "wrong")}
+
+
+@pytest.fixture()
+def moved(monkeypatch):
+    """How many rows each call of ``sums_before`` gets, and how many records they stand for."""
+    seen, sums = [], history.sums_before
+
+    def counted(facts, marks):
+        seen.append(tuple(facts.agg(F.count("n"), F.sum("n")).first()))
+        return sums(facts, marks)
+    monkeypatch.setattr(history, "sums_before", counted)
+    return seen
+
+
+def _loaded_minutes_apart(spark, n):
+    loaded = F.timestamp_micros(F.unix_micros(F.lit(at_ms(DAY))) + F.col("id") * 60_000_000)
+    text = lambda value, *names: [F.lit(value).alias(c) for c in names]
+    return spark.range(n).select(F.col("id").alias("record_id"), *text("a", "mit_number", "mit_title", "mit_notation", "mi_modification"),
+                                 F.lit(dt.date(2020, 5, 1)).alias("verified_on"), loaded.alias("loaded_at"))
+
+
+def test_records_loaded_after_all_searches_are_counted_together(spark, moved):
+    asked = parse_count_requests(requests_df(spark, [(1, 5, 0, "/statistics", "{}"), (2, 6, DAY // 2, "/statistics", "{}")]))
+    got = history.new_matches_since_last_search(_loaded_minutes_apart(spark, 500), asked).collect()
+    assert {(r["client_id"], r["new_records"]) for r in got} == {(5, 500), (6, 500)} and moved == [(1, 500)]
