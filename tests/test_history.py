@@ -87,3 +87,12 @@ def test_records_loaded_after_all_searches_are_counted_together(spark, moved):
     asked = parse_count_requests(requests_df(spark, [(1, 5, 0, "/statistics", "{}"), (2, 6, DAY // 2, "/statistics", "{}")]))
     got = history.new_matches_since_last_search(_loaded_minutes_apart(spark, 500), asked).collect()
     assert {(r["client_id"], r["new_records"]) for r in got} == {(5, 500), (6, 500)} and moved == [(1, 500)]
+
+
+def test_records_of_one_snapshot_are_counted_together(spark, moved):
+    # The snapshot in use held the first 300 records; the response is made up for the test.
+    asked = parse_count_requests(requests_df(spark, [(1, 5, 0, "/statistics", "{}")]))
+    answered = responses_df(spark, [(1, 10, 200, '[{"year":2020,"count":300}]')])
+    switches = spark.createDataFrame([(1, at_ms(0), at_ms(DAY + 300 * 60_000))], "switch_id long, live_from timestamp, loaded_until timestamp")
+    got = history.stale_or_wrong_counts(ingest_records(_loaded_minutes_apart(spark, 500)), asked, answered, switches).collect()
+    assert [tuple(r) for r in got] == [(1, 2020, 300, 500, 300, "stale")] and moved == [(1, 300)]
