@@ -67,9 +67,10 @@ def contains_matches(catalog: DataFrame, lookups: DataFrame) -> DataFrame:
     lk = (lookups.select("field", "query").where(F.col("query").isNotNull() & (F.col("query") != ""))
           .distinct().withColumn("_lq", _lower("query")))
     lk = lk.withColumn("gram", F.when(F.length("_lq") <= GRAM, F.col("_lq")).otherwise(F.substring("_lq", 1, GRAM)))
-    grams = catalog_grams(catalog).select("field", "gram", "value", "lv")
+    # The index is many times larger than the catalog, whose size Spark would go by: left to itself, it broadcasts the whole index.
+    grams = catalog_grams(catalog).select("field", "gram", "value").hint("merge")
     cand = lk.join(grams, ["field", "gram"])
-    return (cand.withColumn("score", F.instr(F.col("lv"), F.col("_lq")).cast("int"))
+    return (cand.withColumn("score", F.instr(_lower("value"), F.col("_lq")).cast("int"))
             .where(F.col("score") > 0).select("field", "query", "value", "score"))
 
 
@@ -136,12 +137,13 @@ def fuzzy_matches(catalog: DataFrame, lookups: DataFrame, max_distance: int = 2)
 
     v_keys_arr = F.array_distinct(F.filter(F.flatten(F.transform(lengths, keys_for_length)),
                                            lambda x: x["seg"].isNotNull()))
-    v_keys = vals.select("field", "value", "lv", F.explode(v_keys_arr).alias("_k")).select(
-        "field", "value", "lv", F.col("_k.m").alias("_m"), F.col("_k.i").alias("_i"), F.col("_k.seg").alias("_seg"))
+    v_keys = vals.select("field", "value", F.explode(v_keys_arr).alias("_k")).select(
+        "field", "value", F.col("_k.m").alias("_m"), F.col("_k.i").alias("_i"), F.col("_k.seg").alias("_seg"))
 
-    cand = q_keys.join(v_keys, ["field", "_m", "_i", "_seg"]).select("field", "query", "_lq", "value", "lv").distinct()
-    scored = cand.withColumn("score", F.levenshtein(F.col("lv"), F.col("_lq"), k).cast("int"))
-    return scored.where(F.col("score") >= 0).select("field", "query", "value", "score")
+    # Most candidates are too far away, so they are checked where they are found, and only matches are moved to drop repeated ones.
+    cand = q_keys.join(v_keys.hint("merge"), ["field", "_m", "_i", "_seg"])
+    scored = cand.withColumn("score", F.levenshtein(_lower("value"), F.col("_lq"), k).cast("int"))
+    return scored.where(F.col("score") >= 0).select("field", "query", "value", "score").distinct()
 
 
 def batch_suggest_fuzzy(catalog: DataFrame, lookups: DataFrame, max_distance: int = 2,

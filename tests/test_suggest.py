@@ -129,3 +129,11 @@ def test_suggestion_joins_are_equi_joins(spark, sf01):
     plan = suggestions.batch_suggest_fuzzy(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("matches", [sg.contains_matches, sg.fuzzy_matches])
+def test_index_of_the_catalog_is_not_broadcast(spark, capsys, matches):
+    catalog = spark.createDataFrame([("mit_title", "Манометр")], "field string, value string")
+    matches(catalog, catalog.withColumnRenamed("value", "query")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
