@@ -137,3 +137,11 @@ def test_index_of_the_catalog_is_not_broadcast(spark, capsys, matches):
     matches(catalog, catalog.withColumnRenamed("value", "query")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_only_fuzzy_matches_are_moved_to_drop_repeated_ones(spark, capsys):
+    catalog = spark.createDataFrame([("mit_title", "Манометр")], "field string, value string")
+    sg.fuzzy_matches(catalog, catalog.withColumnRenamed("value", "query")).explain()
+    plan = capsys.readouterr().out
+    # A plan is printed from its last step to its first.
+    assert plan.index("HashAggregate") < plan.index("levenshtein")
