@@ -70,3 +70,10 @@ def test_catalog_unchanged_by_copies(spark, sf01):
     assert value_catalog(raw).count() == value_catalog(raw.unionByName(raw)).count()
     assert registry.fuzzy_title_clusters(spark, sf01).count() == value_catalog(raw).where(
         F.col("field") == "mit_title").count()
+
+
+def test_title_links_move_numbers_and_join_only_close_forms(spark):
+    forms = spark.createDataFrame([(1, "абв"), (2, "абг"), (3, "аб"), (4, "где"), (5, "гдеж"), (6, "вде"), (7, "гж")], "id long, fold string")
+    links = clusters.title_link_edges(forms)
+    assert {tuple(r) for r in links.collect()} == {(2, 1), (3, 1), (5, 4), (6, 4)}
+    assert [f.dataType.typeName() for f in links.schema] == ["long", "long"]
