@@ -54,7 +54,10 @@ def with_sessions(timeline: DataFrame, pause_us: int = PAUSE_US) -> DataFrame:
 def lookup_to_count_funnel(input_events: DataFrame, api_requests: DataFrame, api_responses: DataFrame) -> DataFrame:
     """Per client session: edits, lookups, picks, searches made after typing, and whether one ends it."""
     picked = lookup_followups(api_requests, api_responses).where(F.col("picked").isNotNull()).select("request_id", F.lit(1).alias("pick"))
-    line = with_sessions(actions(input_events, api_requests)).join(picked, "request_id", "left")
+    line, asked = actions(input_events, api_requests), F.col("request_id").isNotNull()
+    # Edits have no request_id, and a join on it would send them all to one task.
+    line = with_sessions(line.where(asked).join(picked, "request_id", "left").unionByName(
+        line.where(~asked).withColumn("pick", F.lit(None).cast("int"))))
     searched = F.col("kind") == "search"
     count = lambda condition: F.count(F.when(condition, 1))
     sessions = line.groupBy("client_id", "session_start").agg(

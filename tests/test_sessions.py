@@ -50,3 +50,16 @@ def test_pauses_and_searches_at_the_edges(spark):
     asked = [(1, 1, 29 * 5 * MINUTE, "/statistics", "{}"), (2, 1, 0, "/statistics", "{}"), (3, 2, 5, "/statistics", "oops"), (4, 1, 71 * MINUTE, "/statistics", "")]
     got = {tuple(r) for r in sessions.lookup_to_count_funnel(edits_df(spark, edits), requests_df(spark, asked), responses_df(spark, [])).collect()}
     assert got == {(1, T0, 30, 0, 0, 2, False), (1, at_ms(150 * MINUTE + 1), 1, 0, 0, 0, False), (2, at_ms(5), 0, 0, 0, 0, False)}
+
+
+def test_edits_are_not_joined_on_the_request_that_they_lack(spark, data_root, monkeypatch):
+    frame = type(spark.range(1))
+    joined, join = [], frame.join
+
+    def seen(self, other, on=None, how=None):
+        if isinstance(on, str) and on == "request_id" and how == "left" and "kind" in self.columns:
+            joined.append(self.where("request_id is null").count())
+        return join(self, other, on, how)
+    monkeypatch.setattr(frame, "join", seen)
+    sessions.lookup_to_count_funnel(*[read_input(spark, f"{data_root}/sf0.001", t) for t in ("input_events", "api_requests", "api_responses")])
+    assert joined == [0]
