@@ -289,7 +289,7 @@ def year_completeness_by_load_month(spark: SparkSession, tables_dir: str) -> Dat
 def standardize_record_spellings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The registry with one spelling per attribute value; what was replaced is written as a table."""
     out = out_dir or run_dir(spark, "standardize_record_spellings")
-    rows = _records(spark, tables_dir)
+    rows = records.ingest_registry(read_input(spark, tables_dir, "registry_records"))
     return spellings.standardize_records(rows, publish(spellings.standard_spellings(rows), f"{out}/spellings"))
 
 

@@ -96,3 +96,14 @@ def test_records_of_one_snapshot_are_counted_together(spark, moved):
     switches = spark.createDataFrame([(1, at_ms(0), at_ms(DAY + 300 * 60_000))], "switch_id long, live_from timestamp, loaded_until timestamp")
     got = history.stale_or_wrong_counts(ingest_records(_loaded_minutes_apart(spark, 500)), asked, answered, switches).collect()
     assert [tuple(r) for r in got] == [(1, 2020, 300, 500, 300, "stale")] and moved == [(1, 300)]
+
+
+def test_only_years_that_differ_are_looked_up_in_snapshots(spark, monkeypatch):
+    # The response is made up for the test: it is right for 2021 and wrong for 2020.
+    asked = parse_count_requests(requests_df(spark, [(1, 1, 0, "/statistics", '{"mit_title":"Манометр"}')]))
+    answered = responses_df(spark, [(1, 10, 200, '[{"year":2020,"count":1},{"year":2021,"count":1}]')])
+    switches = spark.createDataFrame([(1, at_ms(0), at_ms(9 * DAY))], "switch_id long, live_from timestamp, loaded_until timestamp")
+    years, sums = [], history.sums_before
+    monkeypatch.setattr(history, "sums_before", lambda facts, marks: (years.extend(r[0] for r in marks.select("key.year").collect()), sums(facts, marks))[1])
+    got = history.stale_or_wrong_counts(ingest_records(records_df(spark)), asked, answered, switches).collect()
+    assert [tuple(r) for r in got] == [(1, 2020, 1, 2, 2, "wrong")] and years == [2020]

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from regscope.operators import records as rec
 from regscope.plans import registry
 from regscope.plans.sqltext import render
+from regscope.session import shared_dir
 
 from .fixtures import records_df
 from .oracle import diff
@@ -120,3 +121,15 @@ def test_unicode_white_space(spark):
     df = spark.createDataFrame([(" ",), ("​",), ("　x",), ("Ёж    ёлка ",)], "t string")
     got = [(r[0], r[1], r[2]) for r in df.select(is_blank_only(df.t), is_padded(df.t), normalize_title(df.t)).collect()]
     assert got == [(True, False, ""), (False, False, "​"), (False, True, "x"), (False, True, "еж елка")]
+
+
+@pytest.mark.parametrize("most, moved", [(1, 4), (0, 12)])
+def test_only_rows_with_copies_are_moved_to_drop_these(spark, monkeypatch, most, moved):
+    # Made-up rows without an id, which count as one record.
+    raw = records_df(spark)
+    raw = raw.union(raw.limit(2).withColumn("record_id", F.lit(None).cast("long")))
+    seen, ingest = [], rec.ingest_records
+    shared_dir(spark)
+    monkeypatch.setattr(rec, "ingest_records", lambda rows: (seen.append(rows.count()), ingest(rows))[1])
+    got = rec.ingest_registry(raw, most)
+    assert sorted(got.collect(), key=str) == sorted(ingest(raw).collect(), key=str) and seen == [moved]
