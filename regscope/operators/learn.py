@@ -95,7 +95,8 @@ def suggestion_ranker(followups: DataFrame, value_counts: DataFrame, holdout: fl
     """
     pairs = followups.select("request_id", "field", "query", "picked",
                              F.posexplode("suggested").alias("server_pos", "value")).where(F.col("value").isNotNull())
-    pairs = pairs.join(value_counts.select("field", "value", "records"), ["field", "value"], "left")
+    # Training reads the pairs several times.
+    pairs = pairs.join(value_counts.select("field", "value", "records"), ["field", "value"], "left").checkpoint()
     lv, lq = F.lower(F.col("value")), F.lower(F.col("query"))
     feats = pairs.select(
         "request_id", "field", "query", "value", "server_pos", "picked",

@@ -64,6 +64,12 @@ def test_ranker_beats_or_matches_server_order(spark, sf01):
     assert learned >= server - 0.05
 
 
+def test_ranker_joins_its_inputs_once(spark, sf01, capsys):
+    requests.suggestion_ranker(spark, sf01).explain()
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" in plan and "Join" not in plan and "parquet" not in plan
+
+
 def test_catalog_unchanged_by_copies(spark, sf01):
     from regscope.sources.tables import read_input
     raw = read_input(spark, sf01, "registry_records")
