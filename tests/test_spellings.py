@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from regscope.functions.text import normalize_title
+from regscope.operators import records as rec
 from regscope.operators import spellings
 from regscope.plans import registry
 
+from .fixtures import records_df
 from .oracle import diff
 
 #: Made-up values: spellings of one number and title, a tie, blanks, and a letter that only looks alike.
@@ -32,3 +34,10 @@ def test_standard_is_the_most_frequent_spelling(spark, broadcast_bytes):
     assert run(once).where("changed > 0").isEmpty()
     norms = once.select("mit_title", normalize_title(F.col("mit_title")).alias("norm")).where("norm != ''").distinct()
     assert norms.count() == norms.select("norm").distinct().count()
+
+
+def test_job_moves_only_records_with_copies(spark, scratch, monkeypatch):
+    records_df(spark).write.parquet(f"{scratch}/registry_records.parquet")
+    moved, ingest = [], rec.ingest_records
+    monkeypatch.setattr(rec, "ingest_records", lambda rows: (moved.append(rows.count()), ingest(rows))[1])
+    assert registry.standardize_record_spellings(spark, scratch, f"{scratch}/out").count() == 9 and moved == [2]
