@@ -14,7 +14,7 @@ from .. import ATTRIBUTES
 from ..functions.text import normalize_title
 from .catalog import attribute_values
 
-#: A dictionary up to this size is broadcast.
+#: The dictionary of an attribute is broadcast up to this size.
 BROADCAST_BYTES = 32 << 20
 #: Beyond it, records of one value are spread over this many tasks.
 SALTS = 16
@@ -34,14 +34,16 @@ def standard_spellings(records: DataFrame, attrs=ATTRIBUTES) -> DataFrame:
 
 def standardize_records(records: DataFrame, spellings: DataFrame, attrs=ATTRIBUTES, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """(record_id, attributes in standard spelling, year, changed), where ``changed`` counts the replaced ones."""
-    size = spellings.agg(F.sum(F.octet_length("value") + F.octet_length("standard") + 64)).first()[0] or 0
+    sizes = dict(spellings.groupBy("field").agg(F.sum(F.octet_length("value") + F.octet_length("standard") + 64)).collect())
     salt = F.pmod(F.xxhash64("record_id"), F.lit(SALTS)).cast("int")
     out = records.select("record_id", *attrs, "year", F.lit(0).alias("changed"), salt.alias("salt"))
     for a in attrs:
         known = spellings.where(F.col("field") == a).select(F.col("value").alias(a), "standard")
-        if size <= broadcast_bytes:
+        if sizes.get(a, 0) <= broadcast_bytes:
             out = out.join(F.broadcast(known), a, "left")
         else:
-            out = out.join(known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [a, "salt"], "left")
+            # Spark would go by the size of the compressed file, and broadcast every entry SALTS times.
+            salted = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            out = out.join(salted.hint("merge"), [a, "salt"], "left")
         out = out.withColumns({a: F.coalesce("standard", a), "changed": F.col("changed") + F.col("standard").isNotNull().cast("int")}).drop("standard")
     return out.select("record_id", *attrs, "year", "changed")

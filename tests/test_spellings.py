@@ -41,3 +41,15 @@ def test_job_moves_only_records_with_copies(spark, scratch, monkeypatch):
     moved, ingest = [], rec.ingest_records
     monkeypatch.setattr(rec, "ingest_records", lambda rows: (moved.append(rows.count()), ingest(rows))[1])
     assert registry.standardize_record_spellings(spark, scratch, f"{scratch}/out").count() == 9 and moved == [2]
+
+
+def test_large_dictionary_is_not_broadcast(spark, scratch, capsys):
+    """Only the titles' dictionary is over the limit; the written table is small enough for Spark to broadcast it unasked."""
+    records = spark.createDataFrame([(*r, 2020) for r in ROWS], "record_id long, mit_number string, mit_title string, year int")
+    spellings.standard_spellings(records, ATTRS).write.parquet(f"{scratch}/spellings")
+    known = spark.read.parquet(f"{scratch}/spellings")
+    sizes = {r["field"]: r["n"] for r in known.groupBy("field").agg(F.sum(F.octet_length("value") + F.octet_length("standard") + 64).alias("n")).collect()}
+    assert sizes["mit_number"] < sizes["mit_title"]
+    spellings.standardize_records(records, known, ATTRS, sizes["mit_number"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
