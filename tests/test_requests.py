@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from regscope import ATTRIBUTES
 from regscope.operators import answers, requests as rq
-from regscope.operators.records import ingest_records
+from regscope.operators.records import attribute_combinations, ingest_records
 from regscope.plans import requests
 
 from .fixtures import records_df, requests_df, responses_df
@@ -167,3 +168,25 @@ def test_frequent_requests_and_catalog_counts_match_sql(spark, data_root):
 def test_zero_results_equal_plain_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert diff(requests.zero_result_count_requests(spark, d), d, requests.ZERO_RESULT_COUNT_REQUESTS_SQL) is None
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_contains_counts_equal_plain_python(spark, broadcast_bytes):
+    from regscope.session import shared_dir
+    shared_dir(spark)
+    # Made-up texts: of one to three characters and longer, none that match, and a text found in two attributes.
+    asked = [("", "МЕТР", "", ""), ("", "метр", "", "м1"), ("1", "", "", ""), ("", "", "_", ""), ("", "", "", "0%"), ("", "нет такого", "", ""),
+             ("100", "манометр", "мп-1", "М2"), ("", "ётч", "15", "")]
+    rows = [(i, *c, *next((a, q) for a, q in zip(ATTRIBUTES, c) if q)) for i, c in enumerate(asked)]
+    criteria = spark.createDataFrame(rows, ["id", *ATTRIBUTES, "field", "query"])
+    records = ingest_records(records_df(spark))
+    got = {r["id"]: r["contains_count"] for r in answers.contains_counts(attribute_combinations(records, by=()), criteria, broadcast_bytes).collect()}
+    stored = [[r[a] or "" for a in ATTRIBUTES] for r in records.collect()]
+    counts = {i: sum(all(q.lower() in v.lower() for q, v in zip(c, r)) for r in stored) for i, c in enumerate(asked)}
+    assert got == {i: n for i, n in counts.items() if n} and len(got) == 7
+
+
+def test_matches_are_counted_where_they_are_found(spark, data_root, capsys):
+    requests.zero_result_count_requests(spark, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert "instr(" in plan and "hashpartitioning(field" not in plan and "hashpartitioning(value" not in plan
