@@ -28,11 +28,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from .catalog import value_catalog
 
 GRAM = 3
 #: Suggestions that the index of short texts holds for each.
 INDEX_LIMIT = 10
+#: The catalog is searched in this many parts, and only the best matches of each part are ranked.
+PARTS = 16
 
 
 def _lower(c: str) -> Column:
@@ -74,6 +77,27 @@ def contains_matches(catalog: DataFrame, lookups: DataFrame) -> DataFrame:
             .where(F.col("score") > 0).select("field", "query", "value", "score"))
 
 
+def _best_matches(catalog: DataFrame, texts: DataFrame, limit: int) -> DataFrame:
+    """(field, text, value, score): of each part of the catalog, the first ``limit`` matches of distinct lower-case texts.
+
+    A common text matches a share of all values. They are reduced where they are
+    found, so what is sorted afterwards doesn't grow with the catalog.
+    """
+    lookups = texts.select("field", "text", F.substring("text", 1, GRAM).alias("gram"))
+    part = F.pmod(F.xxhash64("value"), F.lit(PARTS)).cast("int").alias("part")
+    # There are few short texts to start from, however many lookups there are.
+    asked = F.broadcast(lookups.select("field", "gram").distinct())
+    index = (catalog_grams(catalog).join(asked, ["field", "gram"], "left_semi")
+             .groupBy("field", "gram", part).agg(F.collect_list("value").alias("_v"))
+             .select("field", "gram", "part", F.transform("_v", lambda v: F.struct(F.lower(v).alias("lv"), v.alias("value"))).alias("_v")))
+    lookups = lookups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    text = F.col("text")
+    found = F.transform(F.filter("_v", lambda v: F.contains(v["lv"], text)),
+                        lambda v: F.struct(F.instr(v["lv"], text).cast("int").alias("score"), v["value"].alias("value")))
+    return (lookups.join(index.hint("merge"), ["field", "gram", "part"])
+            .select("field", "text", F.inline(F.slice(F.sort_array(found), 1, limit))))
+
+
 def batch_suggest(catalog: DataFrame, lookups: DataFrame, limit: int | None = 10, index: DataFrame | None = None) -> DataFrame:
     """Top ``limit`` substring suggestions for every distinct (field, query).
 
@@ -90,8 +114,11 @@ def batch_suggest(catalog: DataFrame, lookups: DataFrame, limit: int | None = 10
         texts = texts.where(~short)
     else:
         known = None
-    matches = contains_matches(catalog, texts.withColumnRenamed("text", "query"))
-    ranked = _rank(matches, ["field", "query"], limit).withColumnRenamed("query", "text")
+    if limit is None:
+        matches = contains_matches(catalog, texts.withColumnRenamed("text", "query")).withColumnRenamed("query", "text")
+    else:
+        matches = _best_matches(catalog, texts, limit)
+    ranked = _rank(matches, ["field", "text"], limit).select("field", "text", "value", "score", "rank")
     ranked = ranked if known is None else ranked.unionByName(known)
     return asked.join(ranked, ["field", "text"]).select("field", "query", "value", "score", "rank")
 
@@ -178,7 +205,9 @@ def suggest(catalog: DataFrame, field: str, query: str, mode: str = "contains",
 def suggest_with_fuzzy_fallback(catalog: DataFrame, lookups: DataFrame, max_distance: int = 2,
                                 limit: int | None = 10) -> DataFrame:
     """Substring suggestions; edit-distance ones for lookups that have none."""
-    contains = batch_suggest(catalog, lookups, limit).withColumn("mode", F.lit("contains"))
+    shared_dir(catalog.sparkSession)
+    # Both the result and the search for lookups without matches read it.
+    contains = batch_suggest(catalog, lookups, limit).withColumn("mode", F.lit("contains")).checkpoint()
     missing = (lookups.select("field", "query").where(F.col("query").isNotNull() & (F.col("query") != ""))
                .distinct().join(contains.select("field", "query").distinct(), ["field", "query"], "left_anti"))
     fuzzy = batch_suggest_fuzzy(catalog, missing, max_distance, limit).withColumn("mode", F.lit("fuzzy"))

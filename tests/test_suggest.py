@@ -145,3 +145,16 @@ def test_only_fuzzy_matches_are_moved_to_drop_repeated_ones(spark, capsys):
     plan = capsys.readouterr().out
     # A plan is printed from its last step to its first.
     assert plan.index("HashAggregate") < plan.index("levenshtein")
+
+
+def test_ranked_matches_do_not_grow_with_the_catalog(spark, monkeypatch):
+    values = [f"Манометр {i:04}" for i in range(3000)]
+    catalog = spark.createDataFrame([("mit_title", v) for v in values], "field string, value string")
+    lookups = spark.createDataFrame([("mit_title", q) for q in ("М", "метр", "манометр 29")], "field string, query string")
+    ranked, rank = [], sg._rank
+    monkeypatch.setattr(sg, "_rank", lambda rows, *args: (ranked.append(rows.count()), rank(rows, *args))[1])
+    got = {}
+    for r in sg.batch_suggest(catalog, lookups).orderBy("rank").collect():
+        got.setdefault(r["query"], []).append([r["value"], r["score"]])
+    assert got == {q: brute(values, q, "contains") for q in ("М", "метр", "манометр 29")}
+    assert ranked[0] <= 3 * 10 * sg.PARTS
