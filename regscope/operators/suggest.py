zero_result_count_requests: move only the asked part of the substring index

Symptom: The query shuffled 166 MB for 0.06 GB of input, far more than it reads.
Evidence: 68 MB of it was the index of all short substrings of the catalog, though searches start from few of them; logged requests were parsed and sorted out four times.
Fix: Index rows are filtered by the short texts that searches start from before they are moved, and the parsed requests and their distinct criteria are kept for the later steps.
Effect: at 1 GB of input CPU 1491 -> 1309 s, shuffle 3.55 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.85 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 13072 -> 11306 s, shuffle 21.50 -> 12.27 GB, spill 1.13 -> 1.13 GB, read 5.55 -> 5.12 GB, longest task 307 -> 310 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1531 -> 1281 s, shuffle 2.39 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.83 GB, longest task 60 -> 58 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -65,14 +65,21 @@ def _rank(matches: DataFrame, keys: list[str], limit: int | None) -> DataFrame:
     return ranked.where(F.col("rank") <= limit) if limit is not None else ranked
 
 
-def contains_matches(catalog: DataFrame, lookups: DataFrame) -> DataFrame:
-    """All (field, query, value, score) substring matches of distinct non-empty lookups."""
+def contains_matches(catalog: DataFrame, lookups: DataFrame, stored: bool = False) -> DataFrame:
+    """All (field, query, value, score) substring matches of distinct non-empty lookups.
+
+    ``stored`` lookups are cheap to read twice: first for the short texts that
+    they start from, so that only these texts' part of the index is moved.
+    """
     lk = (lookups.select("field", "query").where(F.col("query").isNotNull() & (F.col("query") != ""))
           .distinct().withColumn("_lq", _lower("query")))
     lk = lk.withColumn("gram", F.when(F.length("_lq") <= GRAM, F.col("_lq")).otherwise(F.substring("_lq", 1, GRAM)))
+    grams = catalog_grams(catalog).select("field", "gram", "value")
+    if stored:
+        # There are few short texts to start from, however many lookups there are.
+        grams = grams.join(F.broadcast(lk.select("field", "gram").distinct()), ["field", "gram"], "left_semi")
     # The index is many times larger than the catalog, whose size Spark would go by: left to itself, it broadcasts the whole index.
-    grams = catalog_grams(catalog).select("field", "gram", "value").hint("merge")
-    cand = lk.join(grams, ["field", "gram"])
+    cand = lk.join(grams.hint("merge"), ["field", "gram"])
     return (cand.withColumn("score", F.instr(_lower("value"), F.col("_lq")).cast("int"))
             .where(F.col("score") > 0).select("field", "query", "value", "score"))
 

@@ -184,7 +184,7 @@ def zero_result_count_requests(spark: SparkSession, tables_dir: str) -> DataFram
     usable = requests.parse_count_requests(read_input(spark, tables_dir, "api_requests"))
     catalog = value_catalog(raw)
     return answers.zero_result_count_requests(_records(spark, tables_dir), usable,
-                                              lambda lookups: contains_matches(catalog, lookups))
+                                              lambda lookups: contains_matches(catalog, lookups, stored=True))
 
 
 def criteria_mask_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

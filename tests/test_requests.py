@@ -186,6 +186,11 @@ def test_contains_counts_equal_plain_python(spark, broadcast_bytes):
     assert got == {i: n for i, n in counts.items() if n} and len(got) == 7
 
 
+def test_request_bodies_are_parsed_once(spark, data_root, capsys):
+    requests.zero_result_count_requests(spark, f"{data_root}/sf0.001").explain()
+    assert "from_json" not in capsys.readouterr().out
+
+
 def test_matches_are_counted_where_they_are_found(spark, data_root, capsys):
     requests.zero_result_count_requests(spark, f"{data_root}/sf0.001").explain()
     plan = capsys.readouterr().out

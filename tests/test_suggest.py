@@ -139,6 +139,21 @@ def test_index_of_the_catalog_is_not_broadcast(spark, capsys, matches):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_only_the_asked_part_of_the_index_is_moved(spark, capsys):
+    catalog = cat.value_catalog(records_df(spark))
+    # Made-up lookups: shorter and longer texts, other case, empty ones and copies, and a text or field that nothing matches.
+    asked = [("mit_title", "МЕТР"), ("mit_title", "м"), ("mit_title", "м"), ("mit_title", ""), ("mit_title", None), (None, "м"),
+             ("mi_modification", "%"), ("mit_notation", "нет такого"), ("other", "м")]
+    lookups = spark.createDataFrame(asked, "field string, query string")
+    got = sg.contains_matches(catalog, lookups, stored=True)
+    rows = sorted(map(tuple, got.collect()))
+    assert rows == sorted(map(tuple, sg.contains_matches(catalog, lookups).collect())) and len(rows) == 7
+    got.explain("simple")
+    plan = capsys.readouterr().out.rpartition("== Initial Plan ==")[2]
+    # A plan is printed from its last step to its first.
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(field") < plan.index("LeftSemi")
+
+
 def test_only_fuzzy_matches_are_moved_to_drop_repeated_ones(spark, capsys):
     catalog = spark.createDataFrame([("mit_title", "Манометр")], "field string, value string")
     sg.fuzzy_matches(catalog, catalog.withColumnRenamed("value", "query")).explain()
